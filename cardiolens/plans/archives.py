@@ -135,3 +135,39 @@ def clean_archive_exams(spark: SparkSession, folder: str) -> DataFrame:
 def archive_to_risk_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     """From raw archives to prevalence by sex: parse, impute, save, then report."""
     return R.RISK_BY_SEX.apply(clean_archive_exams_job(spark, folder))
+
+
+# Reference SQL (DuckDB) for the archive parse, written with list functions
+# instead of the regular expression used by the Spark job.
+_ARCHIVE_LINES_SQL = r"""
+WITH m AS (SELECT archive_path, member_name, content FROM archive_members WHERE lower(member_name) LIKE '%.data'),
+l AS (
+  SELECT archive_path, member_name,
+         CAST(generate_subscripts(string_split(content, chr(10)), 1) AS INTEGER) AS line_no,
+         unnest(string_split(content, chr(10))) AS raw
+  FROM m),
+c AS (
+  SELECT archive_path, member_name, line_no, regexp_replace(raw, '\r$', '') AS line FROM l),
+f AS (
+  SELECT *, string_split(line, ',') AS fields FROM c WHERE trim(line, ' ') <> ''),
+s AS (
+  SELECT *,
+    CASE WHEN len(fields) <> 14 THEN 'field_count'
+         WHEN list_bool_and(list_transform(fields, lambda x: trim(x, ' ') = '?' OR regexp_full_match(trim(x, ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')))
+              AND (trim(fields[14], ' ') = '?' OR TRY_CAST(trim(fields[14], ' ') AS DOUBLE) = floor(TRY_CAST(trim(fields[14], ' ') AS DOUBLE)))
+         THEN 'valid' ELSE 'bad_value' END AS status
+  FROM f)
+"""
+
+INGEST_ARCHIVE_MEMBERS_SQL = _ARCHIVE_LINES_SQL + """
+SELECT archive_path, member_name, line_no,
+""" + ",\n".join(
+    f"  CAST(NULLIF(trim(fields[{i + 1}], ' '), '?') AS DOUBLE) AS {c}" for i, c in enumerate(CLINICAL[:-1])
+) + """,
+  CAST(CAST(NULLIF(trim(fields[14], ' '), '?') AS DOUBLE) AS INTEGER) AS num
+FROM s WHERE status = 'valid'
+"""
+
+QUARANTINE_BAD_LINES_SQL = _ARCHIVE_LINES_SQL + """
+SELECT archive_path, member_name, line_no, line, status AS reason FROM s WHERE status <> 'valid'
+"""
