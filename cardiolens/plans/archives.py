@@ -106,9 +106,15 @@ def clean_archive_exams_job(spark: SparkSession, folder: str, export_dir: str |
     clean export to confirm it has no nulls, and saves the clean rows.
     """
     export_dir = export_dir or run_dir(spark, "archive_export")
-    parsed = parse_members(archive_members(spark, folder))
+    # Parse once; every later step reads the written rows.
+    parse_members(archive_members(spark, folder)).write.mode("overwrite").parquet(f"{export_dir}/parsed")
+    parsed = spark.read.parquet(f"{export_dir}/parsed")
     clean, medians = clean_archive_rows(parsed)
 
+    db = catalog.database_for(spark, folder)
+    catalog.save_table(clean, db, CLEAN_TABLE)
+    clean = spark.table(f"`{db}`.`{CLEAN_TABLE}`")
+
     before = null_counts(parsed, CLINICAL).withColumnRenamed("null_count", "before")
     after = null_counts(clean, CLINICAL).withColumnRenamed("null_count", "after")
     before.join(after, "column_name").write.mode("overwrite").parquet(f"{export_dir}/null_audit")
@@ -123,8 +129,6 @@ def clean_archive_exams_job(spark: SparkSession, folder: str, export_dir: str |
     if unexpected:
         raise ValueError(f"clean archive export still has missing values in {unexpected}")
 
-    db = catalog.database_for(spark, folder)
-    catalog.save_table(clean, db, CLEAN_TABLE)
     return spark.table(f"`{db}`.`{CLEAN_TABLE}`")
 
 

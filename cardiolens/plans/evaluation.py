@@ -58,8 +58,16 @@ def accuracy_against_current_labels(spark: SparkSession, folder: str) -> DataFra
 
 
 def accuracy_by_site(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy of each run per collecting site of the scored exams."""
-    joined = _with_current(spark, folder, scored_rows(spark, folder))
+    """Accuracy of each run per collecting site of the scored exams.
+
+    The site of each current record is read from the saved clean table (one
+    row per current record), so only two columns are scanned and no
+    de-duplication of the raw exam rows is repeated.
+    """
+    from .patients import ensure_patient_table
+
+    sites = ensure_patient_table(spark, folder).select("record_id", "site_code")
+    joined = scored_rows(spark, folder).join(sites, "record_id")
     out = joined.groupBy("model_run", "site_code").agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.col("label") == F.col("prediction")).alias("correct"),

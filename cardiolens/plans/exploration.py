@@ -15,6 +15,7 @@ from ..operators import profile as P
 from ..operators.fill import fill
 from ..operators.scaling import minmax_expr, minmax_stats, scale_minmax, scale_standard, standard_stats, zscore_expr
 from ..schema import CLINICAL, FEATURES, KEY, LABEL
+from ..session import ensure_checkpoint_dir
 from .patients import current_records, ensure_patient_table, exam_records
 
 
@@ -107,16 +108,20 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return P.correlation_matrix(_clean(spark, folder), CLINICAL)
 
 
+def _current_for_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Current records, checkpointed: the fill reads its input three times."""
+    ensure_checkpoint_dir(spark)
+    return current_records(exam_records(spark, folder)).select(KEY, *CLINICAL).checkpoint()
+
+
 def fill_forward(spark: SparkSession, folder: str) -> DataFrame:
     """Current records with each gap filled from the previous present value by record_id."""
-    current = current_records(exam_records(spark, folder)).select(KEY, *CLINICAL)
-    return fill(current, KEY, CLINICAL, "forward")
+    return fill(_current_for_fill(spark, folder), KEY, CLINICAL, "forward")
 
 
 def fill_backward(spark: SparkSession, folder: str) -> DataFrame:
     """Current records with each gap filled from the next present value by record_id."""
-    current = current_records(exam_records(spark, folder)).select(KEY, *CLINICAL)
-    return fill(current, KEY, CLINICAL, "backward")
+    return fill(_current_for_fill(spark, folder), KEY, CLINICAL, "backward")
 
 
 def explore_patients(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,11 +79,19 @@ def verify_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_patient_table_job(spark: SparkSession, folder: str, export_dir: str | None = None) -> DataFrame:
-    """Build, export, verify and save the clean table; returns the saved table."""
+    """Build, export, verify and save the clean table; returns the saved table.
+
+    The current records are resolved once and written to the run folder;
+    the medians, the saved table and the three CSV exports all read that copy
+    instead of repeating the de-duplication shuffle.
+    """
     export_dir = export_dir or run_dir(spark, "patients_export")
-    current = nan_to_null(current_records(exam_records(spark, folder)), CLINICAL)
+    current_records(exam_records(spark, folder)).write.mode("overwrite").parquet(f"{export_dir}/current")
+    current = nan_to_null(spark.read.parquet(f"{export_dir}/current"), CLINICAL)
     medians = clinical_medians(current)
-    clean = clean_patients(current, medians)
+
+    name = save_clean_table(spark, folder, clean_patients(current, medians))
+    clean = spark.table(name)
 
     write_csv(current.select(*CLEAN_COLUMNS), f"{export_dir}/original")
     write_csv(clean, f"{export_dir}/clean")
@@ -95,9 +103,7 @@ def clean_patient_table_job(spark: SparkSession, folder: str, export_dir: str |
     unexpected = [c for c in bad if c not in allowed]
     if unexpected:
         raise ValueError(f"clean export still has missing values in {unexpected}")
-
-    name = save_clean_table(spark, folder, clean)
-    return spark.table(name)
+    return clean
 
 
 def ensure_patient_table(spark: SparkSession, folder: str) -> DataFrame:

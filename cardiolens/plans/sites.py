@@ -128,6 +128,37 @@ def approx_distinct_records(spark: SparkSession, folder: str, rsd: float = 0.01)
     )
 
 
+def delivery_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site: delivery files, files whose line numbers have gaps, and the missing line count.
+
+    A file's missing lines are the numbers between its first and last
+    delivered line that never arrived.  Lines are counted once however often
+    they were delivered.  Two aggregations: per file (partial aggregation of
+    the line numbers), then per site over one row per file.
+    """
+    raw = exam_records(spark, folder).select("site_code", "source_file", "source_line")
+    per_file = raw.groupBy("site_code", "source_file").agg(
+        F.count_distinct("source_line").alias("lines"),
+        F.min("source_line").alias("first_line"),
+        F.max("source_line").alias("last_line"),
+    )
+    per_file = per_file.withColumn("missing", F.col("last_line") - F.col("first_line") + 1 - F.col("lines"))
+    return per_file.groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("missing") > 0).alias("files_with_gaps"),
+        F.sum("missing").cast("long").alias("missing_lines"),
+    )
+
+
+DELIVERY_GAP_AUDIT_SQL = """
+WITH per_file AS (
+  SELECT site_code, source_file, max(source_line) - min(source_line) + 1 - COUNT(DISTINCT source_line) AS missing
+  FROM exam_records GROUP BY site_code, source_file)
+SELECT site_code, COUNT(*) AS files, SUM(CASE WHEN missing > 0 THEN 1 ELSE 0 END) AS files_with_gaps,
+       SUM(missing) AS missing_lines
+FROM per_file GROUP BY site_code
+"""
+
 LATE_DELIVERY_AUDIT_SQL = """
 WITH lines AS (SELECT DISTINCT site_code, source_file, source_line, file_ts, exam_ts FROM exam_records),
 d AS (SELECT site_code, epoch_us(file_ts) - epoch_us(exam_ts) AS delay FROM lines)

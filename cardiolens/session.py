@@ -31,8 +31,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the shared folder with the SparkContext for ``DataFrame.checkpoint``."""
-    spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+    """Make sure ``DataFrame.checkpoint`` has a folder: the shared folder, unless one is registered."""
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
 def local_session(checkpoint_dir: str, cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:

@@ -33,6 +33,7 @@ CASES = [
     (reports.view_pressure_risk, reports.VIEW_PRESSURE_RISK_SQL),
     (sites.late_delivery_audit, sites.LATE_DELIVERY_AUDIT_SQL),
     (sites.duplicate_audit, sites.DUPLICATE_AUDIT_SQL),
+    (sites.delivery_gap_audit, sites.DELIVERY_GAP_AUDIT_SQL),
     (evaluation.accuracy, evaluation.ACCURACY_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (archives.ingest_archive_members, archives.INGEST_ARCHIVE_MEMBERS_SQL),
