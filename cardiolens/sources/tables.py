@@ -1,4 +1,4 @@
-"""Reading the delivered tables and keeping versioned, upserted tables.
+"""Reading the delivered tables and keeping keyed, upserted tables.
 
 Inputs are Parquet tables stored as ``<folder>/<name>.parquet``.  Reads go
 through ``spark.read.parquet`` so filters and column selections reach the
@@ -6,13 +6,20 @@ scan.
 
 Upsert targets
 --------------
-Spark's built-in file sources cannot update rows in place, so a keyed
-target table is kept as numbered snapshot folders ``<target>/v=<n>``.  An
-upsert reads the newest snapshot, merges the new rows by key and version
-order (one shuffle on the key), and writes snapshot ``n + 1``.  Writing a
-given snapshot number is idempotent: replaying the same batch after a failure
-rewrites the same folder with the same rows, so streaming ``foreachBatch``
-sinks get exactly-once results by using the batch id as the snapshot number.
+Spark's built-in file sources cannot update rows in place, so a keyed target
+is kept as versioned folders ``<target>/v=<n>/bucket=<b>``, where the bucket
+is a contiguous range of the integer key (``key >> bucket_bits``).  Version
+``n`` holds only the buckets that upsert ``n`` touched; the table is, for
+every bucket, its folder in the newest committed version that has it.  An
+upsert therefore reads and rewrites just the buckets its rows fall into —
+new records cluster in the newest key ranges, so a delivery batch touches
+few buckets however large the table grows.
+
+Writing version ``n`` is idempotent: it merges the batch with the newest
+versions *below* ``n`` and overwrites ``v=<n>`` whole, and a version counts
+only once its ``_SUCCESS`` marker exists.  A streaming ``foreachBatch`` sink
+that uses its batch id as the version therefore gives exactly-once results
+even when a batch is replayed after a failure.
 """
 
 from __future__ import annotations
@@ -20,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,29 +41,53 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def snapshot_versions(spark: SparkSession, target: str) -> list[int]:
-    """Committed snapshot numbers of a target (those with a success marker)."""
+def _committed_versions(spark: SparkSession, target: str) -> dict[int, list[int]]:
+    """``{version: [buckets]}`` of committed versions of a target."""
     fs, root = _fs(spark, target)
     if not fs.exists(root):
-        return []
-    versions = []
+        return {}
+    out = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
+        if not (name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS"))):
+            continue
+        buckets = [
+            int(b.getPath().getName()[len("bucket="):])
+            for b in fs.listStatus(status.getPath())
+            if b.getPath().getName().startswith("bucket=")
+        ]
+        out[int(name[2:])] = buckets
+    return out
+
+
+def snapshot_versions(spark: SparkSession, target: str) -> list[int]:
+    """Committed version numbers of a target."""
+    return sorted(_committed_versions(spark, target))
+
+
+def _bucket_paths(spark: SparkSession, target: str, before: int | None = None) -> dict[int, str]:
+    """For every bucket, the folder of its newest committed version (below ``before``)."""
+    latest: dict[int, int] = {}
+    for version, buckets in _committed_versions(spark, target).items():
+        if before is not None and version >= before:
+            continue
+        for b in buckets:
+            if latest.get(b, -1) < version:
+                latest[b] = version
+    return {b: f"{target}/v={v}/bucket={b}" for b, v in latest.items()}
 
 
 def read_snapshot(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """Newest committed snapshot, optionally only among versions below ``before``."""
-    versions = [v for v in snapshot_versions(spark, target) if before is None or v < before]
-    if not versions:
+    """The table as of its newest committed version (or the newest below ``before``)."""
+    paths = _bucket_paths(spark, target, before)
+    if not paths:
         return None
-    return spark.read.parquet(f"{target}/v={versions[-1]}")
+    return spark.read.parquet(*sorted(paths.values()))
 
 
 def write_snapshot(df: DataFrame, target: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{target}/v={version}")
+    """Write a whole, unbucketed snapshot (for small derived tables such as counts)."""
+    df.withColumn("bucket", F.lit(0)).write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/v={version}")
 
 
 def upsert_latest(
@@ -65,19 +97,28 @@ def upsert_latest(
     key: str,
     order: Sequence[str],
     version: int | None = None,
+    bucket_bits: int = 16,
 ) -> int:
     """Merge ``rows`` into the keyed target, keeping per key the greatest ``order``.
 
-    Returns the snapshot number written.  With ``version`` given (a stream's
-    batch id plus one), the merge starts from the newest snapshot below it,
-    which makes a replayed batch produce the same snapshot again.
+    Only the key-range buckets that ``rows`` touch are read and rewritten.
+    Returns the version written.  With ``version`` given (a stream's batch id
+    plus one), the merge starts from the newest versions below it, which makes
+    a replayed batch produce the same version again.
     """
     from ..operators.versions import latest_versions
 
     if version is None:
         existing = snapshot_versions(spark, target)
         version = (existing[-1] + 1) if existing else 1
-    base = read_snapshot(spark, target, before=version)
-    merged = rows if base is None else base.unionByName(rows.select(base.columns))
-    write_snapshot(latest_versions(merged, key, order), target, version)
+    keyed = rows.withColumn("bucket", F.shiftright(F.col(key), bucket_bits))
+    touched = {r["bucket"] for r in keyed.select("bucket").distinct().collect()}
+    old = _bucket_paths(spark, target, before=version)
+    old_paths = [old[b] for b in sorted(touched) if b in old]
+    merged = keyed.drop("bucket")
+    if old_paths:
+        base = spark.read.parquet(*old_paths)
+        merged = base.unionByName(merged.select(base.columns))
+    out = latest_versions(merged, key, order).withColumn("bucket", F.shiftright(F.col(key), bucket_bits))
+    out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/v={version}")
     return version
