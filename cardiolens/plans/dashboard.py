@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ..operators.cohort import filter_ranges
 from . import reports as R
+from .patients import CLEAN_TABLE_CTE
+from .reports import _AGE, _CASES, _CHOL, _CP, _SEX, KPIS_SQL, _mean, _pct
 
 KPI_FIELDS = ["total_pacientes", "pct_con_enfermedad", "edad_promedio", "colesterol_promedio"]
 
@@ -153,3 +155,47 @@ def dashboard_requests_batch_job(spark, folder: str) -> DataFrame:
     from ..sources.tables import read_table
 
     return dashboard_requests_batch(_clean(spark, folder), read_table(spark, folder, "filter_requests"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for tests.
+
+DASHBOARD_COUNTERS_SQL = f"""
+WITH k AS ({KPIS_SQL})
+SELECT 'total_pacientes' AS metric, CAST(total_pacientes AS DOUBLE) AS value FROM k
+UNION ALL SELECT 'pct_con_enfermedad', pct_con_enfermedad FROM k
+UNION ALL SELECT 'edad_promedio', edad_promedio FROM k
+UNION ALL SELECT 'colesterol_promedio', colesterol_promedio FROM k
+"""
+
+DASHBOARD_SERIES_SQL = CLEAN_TABLE_CTE + f"""
+SELECT 'chart_sexo' AS chart, {_SEX} AS category, 'pct_enfermedad' AS measure, {_pct(_CASES)} AS value
+FROM clean GROUP BY sex
+UNION ALL
+SELECT 'chart_cp', {_CP}, 'severidad_promedio', {_mean('num', 2)} FROM clean GROUP BY cp
+UNION ALL
+SELECT 'chart_chol', {_CHOL}, 'pct_con_enfermedad', {_pct(_CASES)} FROM clean GROUP BY 2
+UNION ALL
+SELECT 'chart_edad', {_AGE}, 'colesterol_promedio', {_mean('chol', 1)} FROM clean GROUP BY 2
+UNION ALL
+SELECT 'chart_edad', {_AGE}, 'pacientes', CAST(COUNT(*) AS DOUBLE) FROM clean GROUP BY 2
+UNION ALL
+SELECT 'chart_edad', {_AGE}, 'con_enfermedad', CAST({_CASES} AS DOUBLE) FROM clean GROUP BY 2
+"""
+
+DASHBOARD_DISTRIBUTION_SQL = CLEAN_TABLE_CTE + """
+SELECT num AS nivel_enfermedad, COUNT(*) AS pacientes FROM clean GROUP BY num
+"""
+
+DASHBOARD_FILTER_BOUNDS_SQL = CLEAN_TABLE_CTE + """
+SELECT MIN(age) AS age_min, MAX(age) AS age_max, MIN(sex) AS sex_min, MAX(sex) AS sex_max FROM clean
+"""
+
+# Brute force: every request compared with every clean row.
+DASHBOARD_REQUESTS_BATCH_SQL = CLEAN_TABLE_CTE + """
+SELECT r.request_id, c.num AS nivel_enfermedad, COUNT(*) AS pacientes
+FROM filter_requests r JOIN clean c
+  ON (r.age_min IS NULL OR c.age >= r.age_min) AND (r.age_max IS NULL OR c.age <= r.age_max)
+ AND (r.sex_min IS NULL OR c.sex >= r.sex_min) AND (r.sex_max IS NULL OR c.sex <= r.sex_max)
+GROUP BY 1, 2
+"""

@@ -170,3 +170,38 @@ def explore_patients(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for tests.
+
+def _reference_sql() -> dict[str, str]:
+    from .patients import CLEAN_TABLE_CTE
+
+    raw_cols = ["record_id", "site_code", "source_file", "source_line", "file_ts", "exam_ts"] + CLINICAL
+    missing = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, COUNT(*) - COUNT({c})"
+        + (f" + COUNT(CASE WHEN isnan({c}) THEN 1 END)" if c in FEATURES else "")
+        + " AS null_count FROM exam_records"
+        for c in raw_cols
+    )
+    return {
+        "table_shape": CLEAN_TABLE_CTE + "SELECT COUNT(*) AS rows, CAST(17 AS INTEGER) AS columns FROM clean",
+        "value_counts_severity": CLEAN_TABLE_CTE + "SELECT num, COUNT(*) AS n FROM clean WHERE num IS NOT NULL GROUP BY num",
+        "null_counts": missing,
+        "columns_with_nulls": f"SELECT * FROM ({missing}) WHERE null_count > 0",
+        "points_age_heart_rate": CLEAN_TABLE_CTE + 'SELECT record_id, age AS x, thalach AS y, num AS "class" FROM clean',
+        "points_age_cholesterol": CLEAN_TABLE_CTE + 'SELECT record_id, age AS x, chol AS y, num AS "class" FROM clean',
+        "points_cholesterol_pressure": CLEAN_TABLE_CTE
+        + 'SELECT record_id, chol AS x, trestbps AS y, 2 * age AS size, num AS "class" FROM clean',
+        "describe_numeric": CLEAN_TABLE_CTE
+        + " UNION ALL ".join(
+            f"SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG({c}) AS mean, STDDEV_SAMP({c}) AS std, "
+            f"MIN({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+            f"quantile_cont({c}, 0.75) AS q75, MAX({c}) AS max FROM clean"
+            for c in CLINICAL
+        ),
+    }
+
+
+REFERENCE_SQL = _reference_sql()

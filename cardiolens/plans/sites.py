@@ -176,3 +176,26 @@ SELECT site_code, SUM(rows) AS raw_rows, SUM(lines) AS distinct_lines, COUNT(*)
        SUM(rows) - SUM(lines) AS repeated_rows, SUM(CASE WHEN lines > 1 THEN 1 ELSE 0 END) AS corrected_records
 FROM per_record GROUP BY site_code
 """
+
+
+def _site_sql() -> tuple[str, str]:
+    from .patients import CLEAN_TABLE_CTE
+    from .reports import _CASES, _mean, _pct
+
+    site_risk = CLEAN_TABLE_CTE + f"""
+SELECT c.site_code, trim(s.site_name, ' ') AS site_name, s.country_code, c.pacientes, c.con_enfermedad,
+       c.pct_con_enfermedad, c.edad_promedio
+FROM (SELECT site_code, COUNT(*) AS pacientes, CAST({_CASES} AS BIGINT) AS con_enfermedad,
+             {_pct(_CASES)} AS pct_con_enfermedad, {_mean('age', 1)} AS edad_promedio
+      FROM clean GROUP BY site_code) c
+LEFT JOIN collection_sites s ON s.site_code = c.site_code
+"""
+    monthly = CLEAN_TABLE_CTE + f"""
+SELECT site_code, CAST(date_trunc('month', exam_ts) AS DATE) AS exam_month, COUNT(*) AS pacientes,
+       CAST({_CASES} AS BIGINT) AS con_enfermedad, {_pct(_CASES)} AS pct_con_enfermedad
+FROM clean GROUP BY 1, 2
+"""
+    return site_risk, monthly
+
+
+SITE_RISK_SUMMARY_SQL, MONTHLY_PREVALENCE_BY_SITE_SQL = _site_sql()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardiolens.plans import archives, evaluation, patients, reports, sites
+from cardiolens.plans import archives, dashboard, evaluation, exploration, patients, reports, sites
 
 from .conftest import assert_same_rows, duck_for
 
@@ -36,6 +36,20 @@ CASES = [
     (sites.delivery_gap_audit, sites.DELIVERY_GAP_AUDIT_SQL),
     (evaluation.accuracy, evaluation.ACCURACY_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
+    (dashboard.dashboard_counters_job, dashboard.DASHBOARD_COUNTERS_SQL),
+    (dashboard.dashboard_series_job, dashboard.DASHBOARD_SERIES_SQL),
+    (dashboard.dashboard_distribution_job, dashboard.DASHBOARD_DISTRIBUTION_SQL),
+    (dashboard.dashboard_filter_bounds_job, dashboard.DASHBOARD_FILTER_BOUNDS_SQL),
+    (dashboard.dashboard_requests_batch_job, dashboard.DASHBOARD_REQUESTS_BATCH_SQL),
+    (sites.site_risk_summary, sites.SITE_RISK_SUMMARY_SQL),
+    (sites.monthly_prevalence_by_site, sites.MONTHLY_PREVALENCE_BY_SITE_SQL),
+    (exploration.table_shape, exploration.REFERENCE_SQL["table_shape"]),
+    (exploration.value_counts_severity, exploration.REFERENCE_SQL["value_counts_severity"]),
+    (exploration.null_counts, exploration.REFERENCE_SQL["null_counts"]),
+    (exploration.columns_with_nulls, exploration.REFERENCE_SQL["columns_with_nulls"]),
+    (exploration.points_age_heart_rate, exploration.REFERENCE_SQL["points_age_heart_rate"]),
+    (exploration.points_cholesterol_pressure, exploration.REFERENCE_SQL["points_cholesterol_pressure"]),
+    (exploration.describe_numeric, exploration.REFERENCE_SQL["describe_numeric"]),
     (archives.ingest_archive_members, archives.INGEST_ARCHIVE_MEMBERS_SQL),
     (archives.quarantine_bad_lines, archives.QUARANTINE_BAD_LINES_SQL),
 ]
