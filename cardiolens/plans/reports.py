@@ -307,11 +307,13 @@ def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     ensure_patient_table(spark, folder)
     db = catalog.database_for(spark, folder)
     source = f"`{db}`.`{CLEAN_TABLE}`"
-    sizes = []
     for name, spec in DASHBOARD_VIEWS.items():
         catalog.publish_view(spark, db, name, spec.sql(source))
-        sizes.append((name, spark.table(f"`{db}`.`{name}`").count()))
-    return spark.createDataFrame(sizes, "view_name string, row_count bigint")
+    # One query over all eight views: each count reads the view as a client would.
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM `{db}`.`{name}`" for name in DASHBOARD_VIEWS
+    )
+    return spark.sql(counts)
 
 
 # ---------------------------------------------------------------------------

@@ -60,3 +60,22 @@ def test_values_and_rejections(spark):
     assert bad[5][0] == "field_count" and bad[7][0] == "bad_value"
     assert not bad[8][1].endswith("\r")
     assert set(bad) == {2, 5, 6, 7, 8}
+
+
+def test_zip_archives_feed_the_same_parse(spark, tmp_path):
+    import zipfile
+
+    from cardiolens.sources.zip_archives import read_zip_archives
+
+    # made-up archive with one data member and one note
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    with zipfile.ZipFile(folder / "delivery_1.zip", "w") as z:
+        z.writestr("exams_cln001.data", GOOD + "\n41,0,2,130,204,0,2,172,0,1.4,1,0,3\n")
+        z.writestr("README.txt", "notes\n")
+    (folder / "ignored.txt").write_text("not an archive")
+    members = read_zip_archives(spark, str(folder))
+    names = sorted(r.member_name for r in members.collect())
+    assert names == ["README.txt", "exams_cln001.data"]
+    assert [r.line_no for r in parse_members(members).collect()] == [1]
+    assert [(r.line_no, r.reason) for r in rejected_lines(members).collect()] == [(2, "field_count")]
