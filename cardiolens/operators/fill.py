@@ -3,8 +3,10 @@
 A fill over one global order cannot run as a single unpartitioned window at
 scale, so it is done in two levels:
 
-1. the order key is cut into contiguous buckets (high bits of the key offset
-   from its minimum) and every bucket is filled with a window of its own;
+1. the order key is cut into contiguous buckets of about equal row counts
+   (boundaries from approximate quantiles of the key, so clustered keys do
+   not overload one bucket) and every bucket is filled with a window of its
+   own;
 2. each bucket's last present value per column (``max_by``/``min_by``) forms a
    small table with one row per bucket, over which the value carried *into*
    each bucket is computed;
@@ -17,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,18 +44,20 @@ def fill(
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
     df = nan_to_null(df, cols)
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
-    if stats["n"] == 0:
+    n = df.count()
+    if n == 0:
         return df
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     wanted = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
-    span = hi - lo
-    shift = 0
-    while (span >> shift) + 1 > wanted:
-        shift += 1
-
+    probabilities = [i / wanted for i in range(1, wanted)]
+    cuts = sorted(set(df.approxQuantile(order, probabilities, 1.0 / (4 * wanted)))) if probabilities else []
     forward = direction == "forward"
-    keyed = df.withColumn("_b", F.shiftright(F.col(order) - F.lit(lo), shift))
+    if cuts:
+        # Buckets are contiguous in key order (the double image of the key is monotone).
+        splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
+        bucketizer = Bucketizer(splits=splits, inputCol="_k", outputCol="_b")
+        keyed = bucketizer.transform(df.withColumn("_k", F.col(order).cast("double"))).drop("_k")
+    else:
+        keyed = df.withColumn("_b", F.lit(0.0))
 
     # 1. fill inside each bucket
     frame = Window.partitionBy("_b").orderBy(F.col(order) if forward else F.col(order).desc())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import exact_medians, impute
@@ -72,19 +72,22 @@ def archive_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 def archive_copy_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Data members re-uploaded unchanged under a later archive path, with the earliest path.
 
-    Members are grouped by name and a SHA-256 digest plus length of their
-    content, so the shuffle carries digests, not contents.
+    Members are keyed by name and a SHA-256 digest plus length of their
+    content, so shuffles carry digests, not contents.  The earliest path per
+    key is a map-side-combined ``min``; joining it back is an equi-join that
+    adaptive execution can split when one member is copied very often.
     """
     members = archive_members(spark, folder).where(is_data_member(F.col("member_name")))
+    keys = ["member_name", "digest", "size"]
     keyed = members.select(
         "archive_path",
         "member_name",
         F.sha2(F.col("content"), 256).alias("digest"),
         F.length("content").alias("size"),
     ).dropDuplicates(["archive_path", "member_name"])
-    earliest = F.min("archive_path").over(Window.partitionBy("member_name", "digest", "size"))
+    earliest = keyed.groupBy(*keys).agg(F.min("archive_path").alias("original_path"))
     return (
-        keyed.withColumn("original_path", earliest)
+        keyed.join(earliest, keys)
         .where(F.col("archive_path") > F.col("original_path"))
         .select("archive_path", "member_name", "original_path")
     )
@@ -175,3 +178,36 @@ FROM s WHERE status = 'valid'
 QUARANTINE_BAD_LINES_SQL = _ARCHIVE_LINES_SQL + """
 SELECT archive_path, member_name, line_no, line, status AS reason FROM s WHERE status <> 'valid'
 """
+
+ARCHIVE_COPY_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT archive_path, member_name, content FROM archive_members WHERE lower(member_name) LIKE '%.data')
+SELECT c.archive_path, c.member_name, MIN(o.archive_path) AS original_path
+FROM d c JOIN d o ON o.member_name = c.member_name AND o.content = c.content AND o.archive_path < c.archive_path
+GROUP BY 1, 2
+"""
+
+ARCHIVE_INGEST_SUMMARY_SQL = r"""
+WITH lines AS (
+  SELECT archive_path,
+         regexp_replace(unnest(string_split(content, chr(10))), '\r$', '') AS line
+  FROM archive_members WHERE lower(member_name) LIKE '%.data'),
+st AS (
+  SELECT archive_path,
+    CASE WHEN trim(line, ' ') = '' THEN 'blank'
+         WHEN len(string_split(line, ',')) <> 14 THEN 'bad'
+         WHEN list_bool_and(list_transform(string_split(line, ','), lambda x: trim(x, ' ') = '?' OR regexp_full_match(trim(x, ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')))
+              AND (trim(string_split(line, ',')[14], ' ') = '?'
+                   OR TRY_CAST(trim(string_split(line, ',')[14], ' ') AS DOUBLE) = floor(TRY_CAST(trim(string_split(line, ',')[14], ' ') AS DOUBLE)))
+         THEN 'valid' ELSE 'bad' END AS status
+  FROM lines),
+per_line AS (
+  SELECT archive_path, SUM(CASE WHEN status = 'valid' THEN 1 ELSE 0 END) AS valid_lines,
+         SUM(CASE WHEN status = 'bad' THEN 1 ELSE 0 END) AS bad_lines, SUM(CASE WHEN status = 'blank' THEN 1 ELSE 0 END) AS blank_lines
+  FROM st GROUP BY 1),
+per_archive AS (
+  SELECT archive_path, COUNT(*) AS members, SUM(CASE WHEN lower(member_name) LIKE '%.data' THEN 1 ELSE 0 END) AS data_members
+  FROM archive_members GROUP BY 1)
+SELECT a.archive_path, a.members, a.data_members, COALESCE(l.valid_lines, 0) AS valid_lines,
+       COALESCE(l.bad_lines, 0) AS bad_lines, COALESCE(l.blank_lines, 0) AS blank_lines
+FROM per_archive a LEFT JOIN per_line l ON l.archive_path = a.archive_path
+"""

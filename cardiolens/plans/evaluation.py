@@ -90,3 +90,23 @@ SELECT a.model_run, a.c AS actual, p.c AS predicted, COALESCE(cells.n, 0) AS n
 FROM classes a JOIN classes p ON a.model_run = p.model_run
 LEFT JOIN cells ON cells.model_run = a.model_run AND cells.actual = a.c AND cells.predicted = p.c
 """
+
+_CURRENT_SQL = """
+SELECT * FROM exam_records
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY file_ts DESC, source_file DESC, source_line DESC) = 1
+"""
+
+ACCURACY_AGAINST_CURRENT_LABELS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM model_predictions), cur AS ({_CURRENT_SQL})
+SELECT p.model_run, COUNT(*) AS scored,
+       SUM(CASE WHEN p.label IS NULL OR p.label <> cur.num THEN 1 ELSE 0 END) AS changed,
+       SUM(CASE WHEN p.prediction = cur.num THEN 1 ELSE 0 END) / COUNT(*) AS accuracy
+FROM p JOIN cur ON cur.record_id = p.record_id WHERE cur.num IS NOT NULL GROUP BY p.model_run
+"""
+
+ACCURACY_BY_SITE_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM model_predictions WHERE label IS NOT NULL), cur AS ({_CURRENT_SQL})
+SELECT p.model_run, cur.site_code, COUNT(*) AS scored, SUM(CASE WHEN p.label = p.prediction THEN 1 ELSE 0 END) AS correct,
+       SUM(CASE WHEN p.label = p.prediction THEN 1 ELSE 0 END) / COUNT(*) AS accuracy
+FROM p JOIN cur ON cur.record_id = p.record_id GROUP BY 1, 2
+"""

@@ -185,7 +185,22 @@ def _reference_sql() -> dict[str, str]:
         + " AS null_count FROM exam_records"
         for c in raw_cols
     )
+    cur = (
+        "(SELECT * FROM exam_records QUALIFY row_number() OVER (PARTITION BY record_id "
+        "ORDER BY file_ts DESC, source_file DESC, source_line DESC) = 1)"
+    )
+
+    def fill_sql(frame: str) -> str:
+        cols = ", ".join(
+            f"last_value(CASE WHEN isnan({c}) THEN NULL ELSE {c} END IGNORE NULLS) OVER w AS {c}" if c in FEATURES
+            else f"last_value({c} IGNORE NULLS) OVER w AS {c}"
+            for c in CLINICAL
+        )
+        return f"SELECT record_id, {cols} FROM {cur} WINDOW w AS ({frame})"
+
     return {
+        "fill_forward": fill_sql("ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"),
+        "fill_backward": fill_sql("ORDER BY record_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"),
         "table_shape": CLEAN_TABLE_CTE + "SELECT COUNT(*) AS rows, CAST(17 AS INTEGER) AS columns FROM clean",
         "value_counts_severity": CLEAN_TABLE_CTE + "SELECT num, COUNT(*) AS n FROM clean WHERE num IS NOT NULL GROUP BY num",
         "null_counts": missing,

@@ -75,14 +75,13 @@ def late_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per site: raw rows, distinct lines, records, repeated rows and corrected records.
 
-    The table is hash-partitioned once on ``(site_code, record_id)``; both the
-    per-line and the per-record aggregation then run inside those partitions
-    without another shuffle, and only one row per record reaches the final
-    per-site aggregation.
+    Three aggregation levels (line, record, site), each combined map-side
+    before its shuffle: repeated copies of one line collapse in the task that
+    read them, so even a line or record repeated across a large share of the
+    table never reaches one task whole.
     """
     raw = exam_records(spark, folder).select("site_code", "record_id", "source_file", "source_line")
-    laid_out = raw.repartition("site_code", "record_id")
-    per_line = laid_out.groupBy("site_code", "record_id", "source_file", "source_line").agg(
+    per_line = raw.groupBy("site_code", "record_id", "source_file", "source_line").agg(
         F.count(F.lit(1)).alias("copies")
     )
     per_record = per_line.groupBy("site_code", "record_id").agg(

@@ -50,6 +50,12 @@ CASES = [
     (exploration.points_age_heart_rate, exploration.REFERENCE_SQL["points_age_heart_rate"]),
     (exploration.points_cholesterol_pressure, exploration.REFERENCE_SQL["points_cholesterol_pressure"]),
     (exploration.describe_numeric, exploration.REFERENCE_SQL["describe_numeric"]),
+    (exploration.fill_forward, exploration.REFERENCE_SQL["fill_forward"]),
+    (exploration.fill_backward, exploration.REFERENCE_SQL["fill_backward"]),
+    (archives.archive_copy_audit, archives.ARCHIVE_COPY_AUDIT_SQL),
+    (archives.archive_ingest_summary, archives.ARCHIVE_INGEST_SUMMARY_SQL),
+    (evaluation.accuracy_against_current_labels, evaluation.ACCURACY_AGAINST_CURRENT_LABELS_SQL),
+    (evaluation.accuracy_by_site, evaluation.ACCURACY_BY_SITE_SQL),
     (archives.ingest_archive_members, archives.INGEST_ARCHIVE_MEMBERS_SQL),
     (archives.quarantine_bad_lines, archives.QUARANTINE_BAD_LINES_SQL),
 ]
