@@ -211,3 +211,19 @@ SELECT a.archive_path, a.members, a.data_members, COALESCE(l.valid_lines, 0) AS
        COALESCE(l.bad_lines, 0) AS bad_lines, COALESCE(l.blank_lines, 0) AS blank_lines
 FROM per_archive a LEFT JOIN per_line l ON l.archive_path = a.archive_path
 """
+
+# The valid archive rows with NULLs replaced by column medians (num rounded down).
+CLEAN_ARCHIVE_EXAMS_SQL = (
+    "WITH parsed AS (" + INGEST_ARCHIVE_MEMBERS_SQL + "), med AS (SELECT "
+    + ", ".join(f"median({c}) AS {c}" for c in CLINICAL[:-1])
+    + ", floor(median(num)) AS num FROM parsed) SELECT parsed.archive_path, parsed.member_name, parsed.line_no, "
+    + ", ".join(f"coalesce(parsed.{c}, med.{c}) AS {c}" for c in CLINICAL[:-1])
+    + ", CAST(coalesce(parsed.num, med.num) AS INTEGER) AS num FROM parsed CROSS JOIN med"
+)
+
+ARCHIVE_TO_RISK_BY_SEX_SQL = (
+    "WITH clean AS (" + CLEAN_ARCHIVE_EXAMS_SQL + ") SELECT CASE WHEN sex = 1 THEN 'Hombre' ELSE 'Mujer' END AS sexo, "
+    "COUNT(*) AS total, CAST(SUM(CASE WHEN num > 0 THEN 1 ELSE 0 END) AS BIGINT) AS con_enfermedad, "
+    "CAST((2000 * SUM(CASE WHEN num > 0 THEN 1 ELSE 0 END) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 10 AS pct_enfermedad "
+    "FROM clean GROUP BY sex"
+)

@@ -110,3 +110,22 @@ SELECT p.model_run, cur.site_code, COUNT(*) AS scored, SUM(CASE WHEN p.label = p
        SUM(CASE WHEN p.label = p.prediction THEN 1 ELSE 0 END) / COUNT(*) AS accuracy
 FROM p JOIN cur ON cur.record_id = p.record_id GROUP BY 1, 2
 """
+
+CLASSIFICATION_REPORT_SQL = """
+WITH kept AS (SELECT DISTINCT * FROM model_predictions WHERE label IS NOT NULL),
+classes AS (SELECT DISTINCT model_run, label AS c FROM kept UNION SELECT DISTINCT model_run, prediction FROM kept),
+stats AS (
+  SELECT cl.model_run, cl.c,
+         SUM(CASE WHEN k.label = cl.c AND k.prediction = cl.c THEN 1 ELSE 0 END) AS tp,
+         SUM(CASE WHEN k.prediction = cl.c THEN 1 ELSE 0 END) AS pred,
+         SUM(CASE WHEN k.label = cl.c THEN 1 ELSE 0 END) AS sup
+  FROM classes cl JOIN kept k ON k.model_run = cl.model_run GROUP BY 1, 2),
+m AS (SELECT model_run, c, tp, sup, CASE WHEN pred = 0 THEN 0.0 ELSE tp / pred END AS p,
+             CASE WHEN sup = 0 THEN 0.0 ELSE tp / sup END AS r FROM stats),
+f AS (SELECT *, CASE WHEN p + r = 0 THEN 0.0 ELSE 2 * p * r / (p + r) END AS f1 FROM m)
+SELECT model_run, CAST(c AS VARCHAR) AS row_label, p AS precision, r AS recall, f1, sup AS support FROM f
+UNION ALL SELECT model_run, 'accuracy', NULL, NULL, SUM(tp) / SUM(sup), SUM(sup) FROM f GROUP BY 1
+UNION ALL SELECT model_run, 'macro avg', AVG(p), AVG(r), AVG(f1), SUM(sup) FROM f GROUP BY 1
+UNION ALL SELECT model_run, 'weighted avg', SUM(p * sup) / SUM(sup), SUM(r * sup) / SUM(sup), SUM(f1 * sup) / SUM(sup), SUM(sup)
+FROM f GROUP BY 1
+"""

@@ -198,7 +198,43 @@ def _reference_sql() -> dict[str, str]:
         )
         return f"SELECT record_id, {cols} FROM {cur} WINDOW w AS ({frame})"
 
+    def scaled(expr) -> str:
+        return ", ".join(expr(c) for c in CLINICAL)
+
+    zscore = CLEAN_TABLE_CTE + "SELECT record_id, " + scaled(
+        lambda c: f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+    ) + " FROM clean"
+    minmax = CLEAN_TABLE_CTE + "SELECT record_id, " + scaled(
+        lambda c: f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN 0.0 "
+        f"ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END AS {c}"
+    ) + " FROM clean"
+    comparison = CLEAN_TABLE_CTE + (
+        "SELECT record_id, chol, CASE WHEN stddev_pop(chol) OVER () = 0 THEN 0.0 ELSE (chol - avg(chol) OVER ()) / stddev_pop(chol) OVER () END AS chol_standard, "
+        "CASE WHEN max(chol) OVER () = min(chol) OVER () THEN 0.0 ELSE (chol - min(chol) OVER ()) / (max(chol) OVER () - min(chol) OVER ()) END AS chol_minmax FROM clean"
+    )
+    pairs = ", ".join(
+        f"CASE WHEN '{a}' = '{b}' THEN (CASE WHEN var_pop({a}) > 0 THEN 1.0 END) "
+        f"WHEN var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 "
+        f"THEN corr({a}, {b}) END AS \"{a}|{b}\""
+        for a in CLINICAL for b in CLINICAL
+    )
+    correlation = CLEAN_TABLE_CTE + (
+        f"SELECT split_part(k, '|', 1) AS column_a, split_part(k, '|', 2) AS column_b, corr "
+        f"FROM (UNPIVOT (SELECT {pairs} FROM clean) ON COLUMNS(*) INTO NAME k VALUE corr)"
+    )
+    raw_types = [("record_id", "bigint"), ("site_code", "string"), ("source_file", "string"), ("source_line", "int"),
+                 ("file_ts", "timestamp_ntz"), ("exam_ts", "timestamp_ntz")] + [(c, "double") for c in FEATURES] + [("num", "int")]
+    schema = " UNION ALL ".join(
+        f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, '{t}' AS data_type, "
+        f"COUNT({c})" + (f" - COUNT(CASE WHEN isnan({c}) THEN 1 END)" if t == "double" else "") + " AS non_null FROM exam_records"
+        for i, (c, t) in enumerate(raw_types)
+    )
     return {
+        "zscore_patients": zscore,
+        "minmax_patients": minmax,
+        "scaling_comparison": comparison,
+        "correlation_matrix": correlation,
+        "profile_schema": schema,
         "fill_forward": fill_sql("ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"),
         "fill_backward": fill_sql("ORDER BY record_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"),
         "table_shape": CLEAN_TABLE_CTE + "SELECT COUNT(*) AS rows, CAST(17 AS INTEGER) AS columns FROM clean",

@@ -430,3 +430,15 @@ FROM clean GROUP BY 1"""
 
 MEAN_HEART_RATE_BY_PAIN_TYPE_SQL = CLEAN_TABLE_CTE + """
 SELECT cp, AVG(thalach) AS mean_thalach FROM clean WHERE cp IS NOT NULL GROUP BY cp"""
+
+# Rows each published dashboard view returns.
+PUBLISH_DASHBOARD_VIEWS_SQL = CLEAN_TABLE_CTE + f"""
+SELECT 'vw_indicadores' AS view_name, CAST(1 AS BIGINT) AS row_count
+UNION ALL SELECT 'vw_distribucion_diagnostico', (SELECT COUNT(*) FROM (SELECT num FROM clean GROUP BY num))
+UNION ALL SELECT 'vw_promedios_por_diagnostico', (SELECT COUNT(*) FROM (SELECT {_DIAG} FROM clean GROUP BY 1))
+UNION ALL SELECT 'vw_riesgo_por_sexo', (SELECT COUNT(*) FROM (SELECT sex FROM clean GROUP BY sex))
+UNION ALL SELECT 'vw_dolor_pecho_severidad', (SELECT COUNT(*) FROM (SELECT cp FROM clean GROUP BY cp))
+UNION ALL SELECT 'vw_edad_grupo', (SELECT COUNT(*) FROM (SELECT {_AGE} FROM clean GROUP BY 1))
+UNION ALL SELECT 'vw_riesgo_colesterol', (SELECT COUNT(*) FROM (SELECT {_CHOL} FROM clean GROUP BY 1))
+UNION ALL SELECT 'vw_riesgo_presion', (SELECT COUNT(*) FROM (SELECT {_PRES} FROM clean GROUP BY 1))
+"""

@@ -53,6 +53,15 @@ CASES = [
     (exploration.fill_forward, exploration.REFERENCE_SQL["fill_forward"]),
     (exploration.fill_backward, exploration.REFERENCE_SQL["fill_backward"]),
     (archives.archive_copy_audit, archives.ARCHIVE_COPY_AUDIT_SQL),
+    (archives.clean_archive_exams, archives.CLEAN_ARCHIVE_EXAMS_SQL),
+    (archives.archive_to_risk_by_sex, archives.ARCHIVE_TO_RISK_BY_SEX_SQL),
+    (exploration.zscore_patients, exploration.REFERENCE_SQL["zscore_patients"]),
+    (exploration.minmax_patients, exploration.REFERENCE_SQL["minmax_patients"]),
+    (exploration.scaling_comparison, exploration.REFERENCE_SQL["scaling_comparison"]),
+    (exploration.correlation_matrix, exploration.REFERENCE_SQL["correlation_matrix"]),
+    (exploration.profile_schema, exploration.REFERENCE_SQL["profile_schema"]),
+    (reports.publish_dashboard_views, reports.PUBLISH_DASHBOARD_VIEWS_SQL),
+    (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL),
     (archives.archive_ingest_summary, archives.ARCHIVE_INGEST_SUMMARY_SQL),
     (evaluation.accuracy_against_current_labels, evaluation.ACCURACY_AGAINST_CURRENT_LABELS_SQL),
     (evaluation.accuracy_by_site, evaluation.ACCURACY_BY_SITE_SQL),
