@@ -59,6 +59,18 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     return clean_patients(current_records(exam_records(spark, folder)))
 
 
+def materialized_current(spark: SparkSession, folder: str, scratch: str | None = None) -> DataFrame:
+    """Current records written once to the shared folder and read back.
+
+    Jobs that read the current records several times (medians, then the
+    imputed rows; or training, then scoring) use this copy instead of
+    repeating the de-duplication shuffle over the raw table.
+    """
+    scratch = scratch or run_dir(spark, "current_records")
+    current_records(exam_records(spark, folder)).write.mode("overwrite").parquet(scratch)
+    return spark.read.parquet(scratch)
+
+
 def current_exam_records_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Upsert the current version of every record into a keyed target and read it back."""
     target = target or run_dir(spark, "current_exam_records")
@@ -86,8 +98,7 @@ def clean_patient_table_job(spark: SparkSession, folder: str, export_dir: str |
     instead of repeating the de-duplication shuffle.
     """
     export_dir = export_dir or run_dir(spark, "patients_export")
-    current_records(exam_records(spark, folder)).write.mode("overwrite").parquet(f"{export_dir}/current")
-    current = nan_to_null(spark.read.parquet(f"{export_dir}/current"), CLINICAL)
+    current = nan_to_null(materialized_current(spark, folder, f"{export_dir}/current"), CLINICAL)
     medians = clinical_medians(current)
 
     name = save_clean_table(spark, folder, clean_patients(current, medians))
@@ -109,7 +120,7 @@ def clean_patient_table_job(spark: SparkSession, folder: str, export_dir: str |
 def ensure_patient_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build and save ``patients_clean`` only when the catalog lacks it, then serve it."""
     db = catalog.database_for(spark, folder)
-    catalog.ensure_table(spark, db, CLEAN_TABLE, lambda: clean_table(spark, folder))
+    catalog.ensure_table(spark, db, CLEAN_TABLE, lambda: clean_patients(materialized_current(spark, folder)))
     return spark.table(f"`{db}`.`{CLEAN_TABLE}`")
 
 

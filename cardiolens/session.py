@@ -36,8 +36,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-def local_session(checkpoint_dir: str, cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for tests and benchmarks, with the shared folder set."""
+def local_session(scratch_dir: str, cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+    """A local session for tests and benchmarks.
+
+    The shared folder is whatever the configuration names in
+    ``spark.checkpoint.dir``; only when nothing is configured does the
+    session fall back to ``scratch_dir`` (registered as the checkpoint folder).
+    """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("cardiolens")
@@ -47,11 +52,10 @@ def local_session(checkpoint_dir: str, cores: int = 8, shuffle_partitions: int =
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
-        .config("spark.sql.warehouse.dir", checkpoint_dir + "/warehouse")
-        .config("spark.checkpoint.dir", checkpoint_dir)
+        .config("spark.sql.warehouse.dir", scratch_dir + "/warehouse")
         .getOrCreate()
     )
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(scratch_dir)
     return spark
