@@ -65,3 +65,34 @@ def impute(df: DataFrame, values: dict[str, float | int | None]) -> DataFrame:
 def impute_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill each column's missing values with its own exact median."""
     return impute(df, exact_medians(df, cols))
+
+
+def value_histogram(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """``(keys..., column_name, value, n)``: how often each present value occurs per column."""
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
+    long = df.selectExpr(*[f"`{k}`" for k in keys], f"stack({len(cols)}, {pairs}) AS (column_name, value)")
+    present = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return present.groupBy(*keys, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def medians_from_histogram(histogram: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """Exact medians from ``(column_name, value, n)`` counts (summed over any other keys).
+
+    The middle value, or the mean of the two middle values for an even count.
+    Only the per-column table of distinct values is sorted, never the rows.
+    """
+    from pyspark.sql import Window
+
+    counts = histogram.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("upto", F.sum("n").over(w)).withColumn(
+        "total", F.sum("n").over(Window.partitionBy("column_name"))
+    )
+    low = F.floor((F.col("total") + 1) / 2)
+    high = F.ceil((F.col("total") + 1) / 2)
+    picked = ranked.groupBy("column_name").agg(
+        F.min(F.when(F.col("upto") >= low, F.col("value"))).alias("a"),
+        F.min(F.when(F.col("upto") >= high, F.col("value"))).alias("b"),
+    )
+    found = {r["column_name"]: (r["a"] + r["b"]) / 2 for r in picked.collect()}
+    return {c: found.get(c) for c in cols}

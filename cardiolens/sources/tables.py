@@ -77,6 +77,18 @@ def _bucket_paths(spark: SparkSession, target: str, before: int | None = None) -
     return {b: f"{target}/v={v}/bucket={b}" for b, v in latest.items()}
 
 
+def version_buckets(spark: SparkSession, target: str, version: int) -> list[int]:
+    """Buckets written by one committed version."""
+    return sorted(_committed_versions(spark, target).get(version, []))
+
+
+def read_buckets(spark: SparkSession, target: str, version: int, buckets: list[int]) -> DataFrame:
+    """Rows of the given buckets as written by ``version``, with a ``bucket`` column."""
+    return spark.read.option("basePath", f"{target}/v={version}").parquet(
+        *[f"{target}/v={version}/bucket={b}" for b in buckets]
+    )
+
+
 def read_snapshot(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
     """The table as of its newest committed version (or the newest below ``before``)."""
     paths = _bucket_paths(spark, target, before)
@@ -85,6 +97,11 @@ def read_snapshot(spark: SparkSession, target: str, before: int | None = None) -
     return spark.read.parquet(*sorted(paths.values()))
 
 
+def write_buckets(df: DataFrame, target: str, version: int) -> None:
+    """Write rows carrying a ``bucket`` column as ``version`` of those buckets only."""
+    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/v={version}")
+
+
 def write_snapshot(df: DataFrame, target: str, version: int) -> None:
     """Write a whole, unbucketed snapshot (for small derived tables such as counts)."""
     df.withColumn("bucket", F.lit(0)).write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/v={version}")

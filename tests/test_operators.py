@@ -176,3 +176,14 @@ def test_metrics_match_brute_force(spark):
         assert report[(run, "macro avg")].f1 == pytest.approx(sum(f1s) / len(f1s))
         assert report[(run, "accuracy")].f1 == pytest.approx(acc[run])
         assert report[(run, "accuracy")].precision is None
+
+
+def test_medians_from_histogram_match_exact_medians(spark):
+    from cardiolens.operators.cleaning import medians_from_histogram, value_histogram
+
+    rows = [(1.0, 5.0, None), (2.0, 5.0, None), (3.0, 7.0, None), (10.0, float("nan"), None), (2.0, None, None)]
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    hist = value_histogram(df, ["x", "y", "z"], keys=[])
+    assert medians_from_histogram(hist, ["x", "y", "z"]) == exact_medians(df, ["x", "y", "z"]) == {"x": 2.0, "y": 5.0, "z": None}
+    even = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
+    assert medians_from_histogram(value_histogram(even, ["x"]), ["x"]) == {"x": 2.5}
