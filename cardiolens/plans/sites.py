@@ -149,6 +149,49 @@ def delivery_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def site_data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per site ranking its data quality for follow-up.
+
+    Delivery side (every raw row): rows, repeated rows, corrected records,
+    late lines and their share.  Content side (current records): missing
+    clinical values (NULL or NaN) and their share of all clinical cells, and
+    coded values outside their documented codes.  Each side is one grouped
+    pass with map-side combining; the per-site results are joined at the end.
+    """
+    from ..schema import CLINICAL, DOCUMENTED_CODES
+
+    delivery = duplicate_audit(spark, folder).join(late_delivery_audit(spark, folder), "site_code", "full")
+    current = current_records(exam_records(spark, folder))
+    missing = sum(
+        (F.when(F.col(c).isNull() | F.isnan(F.col(c).cast("double")), 1).otherwise(0) for c in CLINICAL), F.lit(0)
+    )
+    offending = sum(
+        (
+            F.when(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) & ~F.col(c).cast("double").isin(codes), 1).otherwise(0)
+            for c, codes in DOCUMENTED_CODES.items()
+        ),
+        F.lit(0),
+    )
+    content = current.groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("current_records"),
+        F.sum(missing).cast("long").alias("missing_values"),
+        F.sum(offending).cast("long").alias("offending_codes"),
+    )
+    out = delivery.join(content, "site_code", "full")
+    return out.select(
+        "site_code",
+        "raw_rows",
+        "current_records",
+        "repeated_rows",
+        "corrected_records",
+        F.col("late").alias("late_lines"),
+        "late_pct",
+        "missing_values",
+        F.expr(half_up_ratio_sql("missing_values", f"current_records * {len(CLINICAL)}", 2)).alias("missing_pct"),
+        "offending_codes",
+    )
+
+
 DELIVERY_GAP_AUDIT_SQL = """
 WITH per_file AS (
   SELECT site_code, source_file, max(source_line) - min(source_line) + 1 - COUNT(DISTINCT source_line) AS missing
@@ -198,3 +241,22 @@ FROM clean GROUP BY 1, 2
 
 
 SITE_RISK_SUMMARY_SQL, MONTHLY_PREVALENCE_BY_SITE_SQL = _site_sql()
+
+SITE_DATA_QUALITY_SCORECARD_SQL = f"""
+WITH dup AS ({DUPLICATE_AUDIT_SQL}), late AS ({LATE_DELIVERY_AUDIT_SQL}),
+cur AS (
+  SELECT * FROM exam_records
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY file_ts DESC, source_file DESC, source_line DESC) = 1),
+content AS (
+  SELECT site_code, COUNT(*) AS current_records,
+         SUM({" + ".join(f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN 1 ELSE 0 END" for c in ["age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalach", "exang", "oldpeak", "slope", "ca", "thal", "num"])}) AS missing_values,
+         SUM((CASE WHEN sex NOT IN (0, 1) THEN 1 ELSE 0 END) + (CASE WHEN cp NOT IN (1, 2, 3, 4) THEN 1 ELSE 0 END)
+             + (CASE WHEN fbs NOT IN (0, 1) THEN 1 ELSE 0 END) + (CASE WHEN exang NOT IN (0, 1) THEN 1 ELSE 0 END)
+             + (CASE WHEN num NOT IN (0, 1, 2, 3, 4) THEN 1 ELSE 0 END)) AS offending_codes
+  FROM cur GROUP BY site_code)
+SELECT COALESCE(dup.site_code, late.site_code, content.site_code) AS site_code, dup.raw_rows, content.current_records,
+       dup.repeated_rows, dup.corrected_records, late.late AS late_lines, late.late_pct, content.missing_values,
+       CAST((2 * content.missing_values * 10000 + content.current_records * 14) // (2 * content.current_records * 14) AS DOUBLE) / 100 AS missing_pct,
+       content.offending_codes
+FROM dup FULL JOIN late ON late.site_code = dup.site_code FULL JOIN content ON content.site_code = COALESCE(dup.site_code, late.site_code)
+"""
