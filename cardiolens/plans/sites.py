@@ -192,6 +192,30 @@ def site_data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def corrected_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corrected record and clinical column: the first delivered value and the current one.
+
+    The first and the newest version of every record come from one grouped
+    ``min``/``max`` over structs led by the version order (combined map-side,
+    one shuffle on ``record_id``).  Records delivered in one version only are
+    dropped, and of the others only columns whose value changed are listed
+    (NULL and NaN compare equal to themselves).
+    """
+    from ..schema import CLINICAL, VERSION_ORDER
+
+    raw = exam_records(spark, folder)
+    version = F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c).cast("double").alias(c) for c in CLINICAL])
+    ends = raw.groupBy("record_id").agg(
+        F.first("site_code").alias("site_code"), F.min(version).alias("first"), F.max(version).alias("last")
+    )
+    changed = ends.where(
+        F.struct(*[F.col(f"first.{c}") for c in VERSION_ORDER]) != F.struct(*[F.col(f"last.{c}") for c in VERSION_ORDER])
+    )
+    pairs = ", ".join(f"'{c}', first.`{c}`, last.`{c}`" for c in CLINICAL)
+    long = changed.selectExpr("record_id", "site_code", f"stack({len(CLINICAL)}, {pairs}) AS (column_name, first_value, current_value)")
+    return long.where(~F.col("first_value").eqNullSafe(F.col("current_value")))
+
+
 DELIVERY_GAP_AUDIT_SQL = """
 WITH per_file AS (
   SELECT site_code, source_file, max(source_line) - min(source_line) + 1 - COUNT(DISTINCT source_line) AS missing
@@ -260,3 +284,21 @@ SELECT COALESCE(dup.site_code, late.site_code, content.site_code) AS site_code,
        content.offending_codes
 FROM dup FULL JOIN late ON late.site_code = dup.site_code FULL JOIN content ON content.site_code = COALESCE(dup.site_code, late.site_code)
 """
+
+CORRECTED_VALUE_AUDIT_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY file_ts, source_file, source_line) AS first_rank,
+            row_number() OVER (PARTITION BY record_id ORDER BY file_ts DESC, source_file DESC, source_line DESC) AS last_rank
+  FROM exam_records),
+f AS (SELECT * FROM ranked WHERE first_rank = 1), l AS (SELECT * FROM ranked WHERE last_rank = 1),
+pairs AS (
+  SELECT l.record_id, l.site_code, u.column_name, u.first_value, u.current_value
+  FROM f JOIN l ON f.record_id = l.record_id
+       AND (f.file_ts, f.source_file, f.source_line) <> (l.file_ts, l.source_file, l.source_line)
+  CROSS JOIN LATERAL (VALUES
+    ('age', f.age, l.age), ('sex', f.sex, l.sex), ('cp', f.cp, l.cp), ('trestbps', f.trestbps, l.trestbps),
+    ('chol', f.chol, l.chol), ('fbs', f.fbs, l.fbs), ('restecg', f.restecg, l.restecg), ('thalach', f.thalach, l.thalach),
+    ('exang', f.exang, l.exang), ('oldpeak', f.oldpeak, l.oldpeak), ('slope', f.slope, l.slope), ('ca', f.ca, l.ca),
+    ('thal', f.thal, l.thal), ('num', CAST(f.num AS DOUBLE), CAST(l.num AS DOUBLE))) AS u(column_name, first_value, current_value))
+SELECT * FROM pairs WHERE first_value IS DISTINCT FROM current_value
+"""

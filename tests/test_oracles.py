@@ -35,6 +35,7 @@ CASES = [
     (sites.duplicate_audit, sites.DUPLICATE_AUDIT_SQL),
     (sites.delivery_gap_audit, sites.DELIVERY_GAP_AUDIT_SQL),
     (sites.site_data_quality_scorecard, sites.SITE_DATA_QUALITY_SCORECARD_SQL),
+    (sites.corrected_value_audit, sites.CORRECTED_VALUE_AUDIT_SQL),
     (evaluation.accuracy, evaluation.ACCURACY_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (dashboard.dashboard_counters_job, dashboard.DASHBOARD_COUNTERS_SQL),
