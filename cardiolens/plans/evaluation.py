@@ -75,6 +75,34 @@ def accuracy_by_site(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("accuracy", F.col("correct") / F.col("scored"))
 
 
+def prediction_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model run, exam month and class: how often the run predicted it and how often it is the current diagnosis.
+
+    Predictions (one per run and record) are joined to the current version of
+    their exam; each joined row contributes one predicted count to its
+    predicted class and, when the current diagnosis is known, one actual count
+    to that class.  A single grouped sum then gives both distributions.
+    """
+    preds = read_table(spark, folder, "model_predictions").dropDuplicates(["model_run", "record_id"])
+    current = current_records(exam_records(spark, folder)).select(
+        "record_id", F.trunc(F.to_date("exam_ts"), "month").alias("exam_month"), F.col("num").alias("current_num")
+    )
+    joined = preds.join(current, "record_id")
+    contributions = joined.select(
+        "model_run",
+        "exam_month",
+        F.explode(
+            F.array(
+                F.struct(F.col("prediction").alias("class"), F.lit(1).alias("predicted"), F.lit(0).alias("actual")),
+                F.struct(F.col("current_num").alias("class"), F.lit(0).alias("predicted"), F.lit(1).alias("actual")),
+            )
+        ).alias("c"),
+    ).select("model_run", "exam_month", "c.*").where(F.col("class").isNotNull())
+    return contributions.groupBy("model_run", "exam_month", "class").agg(
+        F.sum("predicted").cast("long").alias("predicted"), F.sum("actual").cast("long").alias("actual")
+    )
+
+
 ACCURACY_SQL = """
 WITH kept AS (SELECT DISTINCT * FROM model_predictions WHERE label IS NOT NULL)
 SELECT model_run, COUNT(*) AS scored,
@@ -129,3 +157,12 @@ UNION ALL SELECT model_run, 'macro avg', AVG(p), AVG(r), AVG(f1), SUM(sup) FROM
 UNION ALL SELECT model_run, 'weighted avg', SUM(p * sup) / SUM(sup), SUM(r * sup) / SUM(sup), SUM(f1 * sup) / SUM(sup), SUM(sup)
 FROM f GROUP BY 1
 """
+
+PREDICTION_DRIFT_BY_MONTH_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM model_predictions), cur AS ({_CURRENT_SQL}),
+j AS (SELECT p.model_run, CAST(date_trunc('month', cur.exam_ts) AS DATE) AS exam_month, p.prediction, cur.num
+      FROM p JOIN cur ON cur.record_id = p.record_id),
+c AS (SELECT model_run, exam_month, prediction AS class, 1 AS predicted, 0 AS actual FROM j
+      UNION ALL SELECT model_run, exam_month, num, 0, 1 FROM j WHERE num IS NOT NULL)
+SELECT model_run, exam_month, class, SUM(predicted) AS predicted, SUM(actual) AS actual FROM c GROUP BY 1, 2, 3
+"""

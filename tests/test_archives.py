@@ -16,6 +16,7 @@ def _members(spark):
             "41,0,2,130,204,0,2,172,0,1.4,1,0,3,0,9",  # 15 fields
             "56,1,2,120,236,0,0,178,0,0.8,1,0,3,n/a",  # bad token
             "56,1,2,120,236,0,0,178,0,0.8,1,0,3,1.5",  # label not whole
+            "57,0,4,120,354,0,0,163,1,.6,1,0,3,2\r",  # a stray second carriage return before CRLF
             "57,0,4,120,354,0,0,163,1,.6,1,0,3,2.0",  # whole label written with decimals
         ]
     ) + "\n"
@@ -45,8 +46,9 @@ def test_statuses_and_line_numbers(spark):
         ("a.zip", 6): "field_count",
         ("a.zip", 7): "bad_value",
         ("a.zip", 8): "bad_value",
-        ("a.zip", 9): "valid",
-        ("a.zip", 10): "blank",
+        ("a.zip", 9): "bad_value",
+        ("a.zip", 10): "valid",
+        ("a.zip", 11): "blank",
         ("b_copy.zip", 1): "valid",
     }
 
@@ -55,11 +57,12 @@ def test_values_and_rejections(spark):
     members = _members(spark)
     parsed = {(r.archive_path, r.line_no): r for r in parse_members(members).collect()}
     assert parsed[("a.zip", 3)].age == 67.0 and parsed[("a.zip", 3)].ca is None and parsed[("a.zip", 3)].num == 2
-    assert parsed[("a.zip", 9)].oldpeak == 0.6 and parsed[("a.zip", 9)].num == 2
+    assert parsed[("a.zip", 10)].oldpeak == 0.6 and parsed[("a.zip", 10)].num == 2
     bad = {r.line_no: (r.reason, r.line) for r in rejected_lines(members).collect()}
     assert bad[5][0] == "field_count" and bad[7][0] == "bad_value"
     assert not bad[8][1].endswith("\r")
-    assert set(bad) == {2, 5, 6, 7, 8}
+    assert set(bad) == {2, 5, 6, 7, 8, 9}
+    assert bad[9][1].endswith("2\r")  # only the CR just before the line feed is dropped
 
 
 def test_zip_archives_feed_the_same_parse(spark, tmp_path):

@@ -67,6 +67,7 @@ CASES = [
     (archives.archive_ingest_summary, archives.ARCHIVE_INGEST_SUMMARY_SQL),
     (evaluation.accuracy_against_current_labels, evaluation.ACCURACY_AGAINST_CURRENT_LABELS_SQL),
     (evaluation.accuracy_by_site, evaluation.ACCURACY_BY_SITE_SQL),
+    (evaluation.prediction_drift_by_month, evaluation.PREDICTION_DRIFT_BY_MONTH_SQL),
     (archives.ingest_archive_members, archives.INGEST_ARCHIVE_MEMBERS_SQL),
     (archives.quarantine_bad_lines, archives.QUARANTINE_BAD_LINES_SQL),
 ]
