@@ -72,9 +72,14 @@ def materialized_current(spark: SparkSession, folder: str, scratch: str | None =
 
 
 def current_exam_records_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Upsert the current version of every record into a keyed target and read it back."""
+    """Upsert every delivered row into a keyed target and read back the current versions.
+
+    The upsert itself keeps the newest version per ``record_id`` (one
+    de-duplication shuffle over the delivered rows and any existing rows of
+    the touched key buckets).
+    """
     target = target or run_dir(spark, "current_exam_records")
-    upsert_latest(spark, target, current_records(exam_records(spark, folder)), KEY, VERSION_ORDER)
+    upsert_latest(spark, target, exam_records(spark, folder), KEY, VERSION_ORDER)
     return read_snapshot(spark, target)
 
 
