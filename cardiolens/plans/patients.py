@@ -80,7 +80,7 @@ def current_exam_records_job(spark: SparkSession, folder: str, target: str | Non
     """
     target = target or run_dir(spark, "current_exam_records")
     upsert_latest(spark, target, exam_records(spark, folder), KEY, VERSION_ORDER)
-    return read_snapshot(spark, target)
+    return read_snapshot(spark, target, key=KEY, order=VERSION_ORDER)
 
 
 def save_clean_table(spark: SparkSession, folder: str, clean: DataFrame) -> str:

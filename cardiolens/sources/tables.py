@@ -7,19 +7,26 @@ scan.
 Upsert targets
 --------------
 Spark's built-in file sources cannot update rows in place, so a keyed target
-is kept as versioned folders ``<target>/v=<n>/bucket=<b>``, where the bucket
-is a contiguous range of the integer key (``key >> bucket_bits``).  Version
-``n`` holds only the buckets that upsert ``n`` touched; the table is, for
-every bucket, its folder in the newest committed version that has it.  An
-upsert therefore reads and rewrites just the buckets its rows fall into —
-new records cluster in the newest key ranges, so a delivery batch touches
-few buckets however large the table grows.
-
-Writing version ``n`` is idempotent: it merges the batch with the newest
-versions *below* ``n`` and overwrites ``v=<n>`` whole, and a version counts
-only once its ``_SUCCESS`` marker exists.  A streaming ``foreachBatch`` sink
-that uses its batch id as the version therefore gives exactly-once results
-even when a batch is replayed after a failure.
+is split into buckets, contiguous ranges of the integer key
+(``key >> bucket_bits``), and kept as numbered versions:
+
+* ``<target>/v=<n>/bucket=<b>`` holds the *full* state of bucket ``b``;
+* ``<target>/d=<n>/bucket=<b>`` holds a *delta*: only the rows upsert ``n``
+  brought to bucket ``b``.
+
+A bucket's state is its newest full version plus the deltas written after
+it, merged by keeping the newest row per key.  An upsert appends deltas, so
+its cost follows the batch rather than the table, whatever order the keys
+arrive in; a bucket is compacted (rewritten whole, deltas folded in) once it
+has gathered ``max_deltas`` deltas, and a bucket seen for the first time is
+written whole.  Small derived tables (counts, histograms) are written whole
+per version with :func:`write_snapshot` / :func:`write_buckets`.
+
+Writing version ``n`` is idempotent: it is computed from versions *below*
+``n`` and overwrites ``v=<n>`` and ``d=<n>``, and a folder counts only once its
+``_SUCCESS`` marker exists.  A streaming ``foreachBatch`` sink that uses its
+batch id as the version therefore gives exactly-once results even when a
+batch is replayed after a failure.
 """
 
 from __future__ import annotations
@@ -41,65 +48,130 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed_versions(spark: SparkSession, target: str) -> dict[int, list[int]]:
-    """``{version: [buckets]}`` of committed versions of a target."""
+def _committed(spark: SparkSession, target: str, prefix: str) -> dict[int, list[int]]:
+    """``{version: [buckets]}`` of committed ``<prefix>=<n>`` folders of a target."""
     fs, root = _fs(spark, target)
     if not fs.exists(root):
         return {}
     out = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if not (name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS"))):
+        if not (name.startswith(prefix + "=") and fs.exists(status.getPath().suffix("/_SUCCESS"))):
             continue
         buckets = [
             int(b.getPath().getName()[len("bucket="):])
             for b in fs.listStatus(status.getPath())
             if b.getPath().getName().startswith("bucket=")
         ]
-        out[int(name[2:])] = buckets
+        out[int(name[len(prefix) + 1:])] = buckets
     return out
 
 
 def snapshot_versions(spark: SparkSession, target: str) -> list[int]:
-    """Committed version numbers of a target."""
-    return sorted(_committed_versions(spark, target))
+    """Committed version numbers of a target (full or delta)."""
+    return sorted(set(_committed(spark, target, "v")) | set(_committed(spark, target, "d")))
+
+
+def _bucket_state(
+    spark: SparkSession, target: str, before: int | None = None
+) -> dict[int, tuple[str | None, list[str]]]:
+    """For every bucket: the folder of its newest full version and of the deltas after it."""
+    full = _committed(spark, target, "v")
+    deltas = _committed(spark, target, "d")
+    newest: dict[int, int] = {}
+    for version, buckets in full.items():
+        if before is None or version < before:
+            for b in buckets:
+                newest[b] = max(newest.get(b, -1), version)
+    pending: dict[int, list[int]] = {}
+    for version, buckets in deltas.items():
+        if before is None or version < before:
+            for b in buckets:
+                if version > newest.get(b, -1):
+                    pending.setdefault(b, []).append(version)
+    state = {}
+    for b in set(newest) | set(pending):
+        base = f"{target}/v={newest[b]}/bucket={b}" if b in newest else None
+        state[b] = (base, [f"{target}/d={v}/bucket={b}" for v in sorted(pending.get(b, []))])
+    return state
+
+
+def _read_state(
+    spark: SparkSession,
+    state: dict[int, tuple[str | None, list[str]]],
+    key: str | None,
+    order: Sequence[str] | None,
+    with_bucket: bool = False,
+) -> DataFrame | None:
+    """Rows of the given bucket states; buckets with deltas are merged to the newest row per key."""
+    from ..operators.versions import latest_versions
 
+    def load(path: str) -> DataFrame:
+        df = spark.read.parquet(path)
+        if with_bucket:
+            df = df.withColumn("bucket", F.lit(int(path.rsplit("=", 1)[1])))
+        return df
+
+    settled = [base for base, extra in state.values() if base and not extra]
+    merging = [p for base, extra in state.values() if extra for p in ([base] if base else []) + extra]
+    parts = []
+    if settled:
+        parts.append(_union([load(p) for p in sorted(settled)]))
+    if merging:
+        if key is None or order is None:
+            raise ValueError("this target holds deltas; pass its key and version order to read it")
+        merged = latest_versions(_union([load(p) for p in sorted(merging)]), key, list(order) + (["bucket"] if with_bucket else []))
+        parts.append(merged)
+    return _union(parts) if parts else None
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
-def _bucket_paths(spark: SparkSession, target: str, before: int | None = None) -> dict[int, str]:
-    """For every bucket, the folder of its newest committed version (below ``before``)."""
-    latest: dict[int, int] = {}
-    for version, buckets in _committed_versions(spark, target).items():
-        if before is not None and version >= before:
-            continue
-        for b in buckets:
-            if latest.get(b, -1) < version:
-                latest[b] = version
-    return {b: f"{target}/v={v}/bucket={b}" for b, v in latest.items()}
 
+def read_snapshot(
+    spark: SparkSession,
+    target: str,
+    before: int | None = None,
+    key: str | None = None,
+    order: Sequence[str] | None = None,
+) -> DataFrame | None:
+    """The table as of its newest committed version (or the newest below ``before``).
+
+    ``key`` and ``order`` are needed for targets that hold deltas.
+    """
+    return _read_state(spark, _bucket_state(spark, target, before), key, order)
 
-def version_buckets(spark: SparkSession, target: str, version: int) -> list[int]:
-    """Buckets written by one committed version."""
-    return sorted(_committed_versions(spark, target).get(version, []))
 
+def version_buckets(spark: SparkSession, target: str, version: int) -> list[int]:
+    """Buckets that one committed version wrote (whole or as a delta)."""
+    return sorted(set(_committed(spark, target, "v").get(version, [])) | set(_committed(spark, target, "d").get(version, [])))
 
-def read_buckets(spark: SparkSession, target: str, version: int, buckets: list[int]) -> DataFrame:
-    """Rows of the given buckets as written by ``version``, with a ``bucket`` column."""
-    return spark.read.option("basePath", f"{target}/v={version}").parquet(
-        *[f"{target}/v={version}/bucket={b}" for b in buckets]
-    )
 
+def read_buckets(
+    spark: SparkSession,
+    target: str,
+    version: int,
+    buckets: list[int],
+    key: str | None = None,
+    order: Sequence[str] | None = None,
+) -> DataFrame | None:
+    """The state of the given buckets as of ``version``, with a ``bucket`` column."""
+    state = _bucket_state(spark, target, before=version + 1)
+    return _read_state(spark, {b: state[b] for b in buckets if b in state}, key, order, with_bucket=True)
 
-def read_snapshot(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The table as of its newest committed version (or the newest below ``before``)."""
-    paths = _bucket_paths(spark, target, before)
-    if not paths:
-        return None
-    return spark.read.parquet(*sorted(paths.values()))
 
+def write_buckets(df: DataFrame, path: str, version: int | None = None) -> None:
+    """Write rows carrying a ``bucket`` column, one folder per bucket.
 
-def write_buckets(df: DataFrame, target: str, version: int) -> None:
-    """Write rows carrying a ``bucket`` column as ``version`` of those buckets only."""
-    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/v={version}")
+    With ``version`` the rows become full version ``version`` of those
+    buckets under ``path``; without it ``path`` is the version folder itself.
+    """
+    folder = f"{path}/v={version}" if version is not None else path
+    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
 
 
 def write_snapshot(df: DataFrame, target: str, version: int) -> None:
@@ -115,13 +187,15 @@ def upsert_latest(
     order: Sequence[str],
     version: int | None = None,
     bucket_bits: int = 16,
+    max_deltas: int = 8,
 ) -> int:
     """Merge ``rows`` into the keyed target, keeping per key the greatest ``order``.
 
-    Only the key-range buckets that ``rows`` touch are read and rewritten.
+    Rows of buckets that already exist are appended as deltas; new buckets,
+    and buckets that reach ``max_deltas`` deltas, are written whole.
     Returns the version written.  With ``version`` given (a stream's batch id
-    plus one), the merge starts from the newest versions below it, which makes
-    a replayed batch produce the same version again.
+    plus one), the merge starts from the versions below it, which makes a
+    replayed batch produce the same version again.
     """
     from ..operators.versions import latest_versions
 
@@ -129,13 +203,20 @@ def upsert_latest(
         existing = snapshot_versions(spark, target)
         version = (existing[-1] + 1) if existing else 1
     keyed = rows.withColumn("bucket", F.shiftright(F.col(key), bucket_bits))
-    touched = {r["bucket"] for r in keyed.select("bucket").distinct().collect()}
-    old = _bucket_paths(spark, target, before=version)
-    old_paths = [old[b] for b in sorted(touched) if b in old]
-    merged = keyed.drop("bucket")
-    if old_paths:
-        base = spark.read.parquet(*old_paths)
-        merged = base.unionByName(merged.select(base.columns))
-    out = latest_versions(merged, key, order).withColumn("bucket", F.shiftright(F.col(key), bucket_bits))
-    out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/v={version}")
+    touched = sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
+    state = _bucket_state(spark, target, before=version)
+    compact = [b for b in touched if b in state and len(state[b][1]) + 1 >= max_deltas]
+    whole = [b for b in touched if b not in state] + compact
+    append = [b for b in touched if b not in whole]
+    columns = [c for c in rows.columns]
+
+    if whole:
+        fresh = keyed.where(F.col("bucket").isin(whole))
+        old = _read_state(spark, {b: state[b] for b in compact}, key, order, with_bucket=True)
+        merged = fresh if old is None else old.select(*columns, "bucket").unionByName(fresh.select(*columns, "bucket"))
+        out = latest_versions(merged, key, list(order) + ["bucket"])
+        write_buckets(out.select(*columns, "bucket"), f"{target}/v={version}")
+    if append:
+        delta = latest_versions(keyed.where(F.col("bucket").isin(append)), key, list(order) + ["bucket"])
+        write_buckets(delta.select(*columns, "bucket"), f"{target}/d={version}")
     return version
