@@ -15,11 +15,12 @@ is split into buckets, contiguous ranges of the integer key
   brought to bucket ``b``.
 
 A bucket's state is its newest full version plus the deltas written after
-it, merged by keeping the newest row per key.  An upsert appends deltas, so
-its cost follows the batch rather than the table, whatever order the keys
-arrive in; a bucket is compacted (rewritten whole, deltas folded in) once it
-has gathered ``max_deltas`` deltas, and a bucket seen for the first time is
-written whole.  Small derived tables (counts, histograms) are written whole
+it, merged by keeping the newest row per key.  By default an upsert rewrites
+the buckets it touches (new records cluster in the newest key ranges when
+keys grow with time, so few buckets are touched).  For write-heavy targets
+with random keys and rare readers, ``max_deltas > 1`` makes an upsert append
+deltas instead, so its cost follows the batch; a bucket is compacted
+(rewritten whole, deltas folded in) once it has gathered ``max_deltas``.  Small derived tables (counts, histograms) are written whole
 per version with :func:`write_snapshot` / :func:`write_buckets`.
 
 Writing version ``n`` is idempotent: it is computed from versions *below*
@@ -103,25 +104,28 @@ def _read_state(
     order: Sequence[str] | None,
     with_bucket: bool = False,
 ) -> DataFrame | None:
-    """Rows of the given bucket states; buckets with deltas are merged to the newest row per key."""
+    """Rows of the given bucket states; buckets with deltas are merged to the newest row per key.
+
+    All folders are read in one scan per kind (settled / to merge); the
+    bucket number is taken from each row's file path.
+    """
     from ..operators.versions import latest_versions
 
-    def load(path: str) -> DataFrame:
-        df = spark.read.parquet(path)
+    def load(paths: list[str]) -> DataFrame:
+        df = spark.read.parquet(*sorted(paths))
         if with_bucket:
-            df = df.withColumn("bucket", F.lit(int(path.rsplit("=", 1)[1])))
+            df = df.withColumn("bucket", F.regexp_extract(F.input_file_name(), r"bucket=(-?[0-9]+)", 1).cast("long"))
         return df
 
     settled = [base for base, extra in state.values() if base and not extra]
     merging = [p for base, extra in state.values() if extra for p in ([base] if base else []) + extra]
     parts = []
     if settled:
-        parts.append(_union([load(p) for p in sorted(settled)]))
+        parts.append(load(settled))
     if merging:
         if key is None or order is None:
             raise ValueError("this target holds deltas; pass its key and version order to read it")
-        merged = latest_versions(_union([load(p) for p in sorted(merging)]), key, list(order) + (["bucket"] if with_bucket else []))
-        parts.append(merged)
+        parts.append(latest_versions(load(merging), key, list(order)))
     return _union(parts) if parts else None
 
 
@@ -187,12 +191,15 @@ def upsert_latest(
     order: Sequence[str],
     version: int | None = None,
     bucket_bits: int = 16,
-    max_deltas: int = 8,
+    max_deltas: int = 1,
 ) -> int:
     """Merge ``rows`` into the keyed target, keeping per key the greatest ``order``.
 
-    Rows of buckets that already exist are appended as deltas; new buckets,
-    and buckets that reach ``max_deltas`` deltas, are written whole.
+    With the default ``max_deltas=1`` every touched bucket is rewritten whole
+    (merged with its previous state), which keeps reads a plain scan.  A
+    larger ``max_deltas`` appends the rows of existing buckets as deltas and
+    compacts a bucket once it has that many, trading cheaper writes for reads
+    that merge deltas; new buckets are always written whole.
     Returns the version written.  With ``version`` given (a stream's batch id
     plus one), the merge starts from the versions below it, which makes a
     replayed batch produce the same version again.

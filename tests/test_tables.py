@@ -24,13 +24,13 @@ def test_upsert_appends_deltas_to_touched_buckets_and_replays(spark):
     assert upsert_latest(spark, target, _rows(spark, first), "id", ["ts"], bucket_bits=16) == 1
     # a correction of id 2 (newer) and a stale version of id 1 (older): bucket 0 only
     second = [(2, "2024-02-01 00:00:00", 20.0), (1, "2023-12-01 00:00:00", -1.0)]
-    upsert_latest(spark, target, _rows(spark, second), "id", ["ts"], version=2, bucket_bits=16)
+    upsert_latest(spark, target, _rows(spark, second), "id", ["ts"], version=2, bucket_bits=16, max_deltas=8)
     assert _state(spark, target) == [(1, 1.0), (2, 20.0), (70_000, 7.0)]
     # bucket 0 already existed: version 2 is a delta of that bucket alone
     assert not os.path.exists(os.path.join(target, "v=2"))
     assert sorted(d for d in os.listdir(os.path.join(target, "d=2")) if d.startswith("bucket=")) == ["bucket=0"]
     # replaying version 2 gives the same table; the state before it is unchanged
-    upsert_latest(spark, target, _rows(spark, second), "id", ["ts"], version=2, bucket_bits=16)
+    upsert_latest(spark, target, _rows(spark, second), "id", ["ts"], version=2, bucket_bits=16, max_deltas=8)
     assert _state(spark, target) == [(1, 1.0), (2, 20.0), (70_000, 7.0)]
     assert _state(spark, target, before=2) == [(1, 1.0), (2, 2.0), (70_000, 7.0)]
     assert snapshot_versions(spark, target) == [1, 2]
@@ -47,3 +47,12 @@ def test_upsert_compacts_after_max_deltas(spark):
     assert os.path.exists(os.path.join(target, "d=5"))
     assert _state(spark, target) == [(1, 5.0), (2, 2.0), (3, 3.0), (4, 4.0), (5, 5.0)]
     assert _state(spark, target, before=4) == [(1, 3.0), (2, 2.0), (3, 3.0)]
+
+
+def test_default_upsert_rewrites_touched_buckets_whole(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    upsert_latest(spark, target, _rows(spark, [(1, "2024-01-01 00:00:00", 1.0), (70_000, "2024-01-01 00:00:00", 7.0)]), "id", ["ts"])
+    upsert_latest(spark, target, _rows(spark, [(2, "2024-01-02 00:00:00", 2.0)]), "id", ["ts"], version=2)
+    assert sorted(d for d in os.listdir(os.path.join(target, "v=2")) if d.startswith("bucket=")) == ["bucket=0"]
+    assert not os.path.exists(os.path.join(target, "d=2"))
+    assert _state(spark, target) == [(1, 1.0), (2, 2.0), (70_000, 7.0)]
