@@ -136,6 +136,7 @@ def clean_archive_exams_job(spark: SparkSession, folder: str, export_dir: str |
 
 
 def clean_archive_exams(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive cleaning job: valid lines with NULLs replaced by exact column medians, exported and saved."""
     return clean_archive_exams_job(spark, folder)
 
 

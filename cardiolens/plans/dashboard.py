@@ -134,24 +134,29 @@ def _clean(spark, folder):
 
 
 def dashboard_counters_job(spark, folder: str) -> DataFrame:
+    """The four dashboard counters as (metric, value) rows."""
     return dashboard_counters(_clean(spark, folder))
 
 
 def dashboard_series_job(spark, folder: str) -> DataFrame:
+    """Every dashboard chart series as (chart, category, measure, value) rows."""
     return dashboard_series(_clean(spark, folder))
 
 
 def dashboard_distribution_job(
     spark, folder: str, age_min=None, age_max=None, sex_min=None, sex_max=None
 ) -> DataFrame:
+    """Patients per diagnosis level under optional inclusive age and sex ranges."""
     return dashboard_distribution(_clean(spark, folder), age_min, age_max, sex_min, sex_max)
 
 
 def dashboard_filter_bounds_job(spark, folder: str) -> DataFrame:
+    """Smallest and largest age and sex code, for the dashboard sliders."""
     return dashboard_filter_bounds(_clean(spark, folder))
 
 
 def dashboard_requests_batch_job(spark, folder: str) -> DataFrame:
+    """Patients per diagnosis level for every logged filter request."""
     from ..sources.tables import read_table
 
     return dashboard_requests_batch(_clean(spark, folder), read_table(spark, folder, "filter_requests"))

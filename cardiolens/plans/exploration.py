@@ -82,12 +82,14 @@ def scaling_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points_age_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Scatter data: age against maximum heart rate, coloured by diagnosis level."""
     return _clean(spark, folder).select(
         KEY, F.col("age").alias("x"), F.col("thalach").alias("y"), F.col("num").alias("class")
     )
 
 
 def points_cholesterol_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Scatter data: cholesterol against resting pressure, sized by twice the age."""
     return _clean(spark, folder).select(
         KEY,
         F.col("chol").alias("x"),
@@ -98,6 +100,7 @@ def points_cholesterol_pressure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points_age_cholesterol(spark: SparkSession, folder: str) -> DataFrame:
+    """Scatter data: age against cholesterol, coloured by diagnosis level."""
     return _clean(spark, folder).select(
         KEY, F.col("age").alias("x"), F.col("chol").alias("y"), F.col("num").alias("class")
     )

@@ -267,34 +267,42 @@ def mean_heart_rate_by_pain_type_job(spark: SparkSession, folder: str) -> DataFr
 
 
 def view_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: four headline figures in one row."""
     return KPIS.apply(_clean(spark, folder))
 
 
 def view_severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: patients per diagnosis level, one row per level."""
     return VIEW_SEVERITY_DISTRIBUTION.apply(_clean(spark, folder))
 
 
 def view_means_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: clinical means of healthy and ill patients."""
     return VIEW_MEANS_BY_DIAGNOSIS.apply(_clean(spark, folder))
 
 
 def view_risk_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: prevalence per raw sex code, labelled by sex."""
     return VIEW_RISK_BY_SEX.apply(_clean(spark, folder))
 
 
 def view_chest_pain_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: patients and mean severity per chest-pain code, with readable labels."""
     return VIEW_CHEST_PAIN_SEVERITY.apply(_clean(spark, folder))
 
 
 def view_age_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: patients, mean cholesterol and ill patients per age band, in age order."""
     return VIEW_AGE_BANDS.apply(_clean(spark, folder))
 
 
 def view_cholesterol_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: patients and prevalence per cholesterol band."""
     return VIEW_CHOLESTEROL_RISK.apply(_clean(spark, folder))
 
 
 def view_pressure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: patients and prevalence per blood-pressure band."""
     return VIEW_PRESSURE_RISK.apply(_clean(spark, folder))
 
 
