@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardiolens.session import run_dir
 
@@ -16,3 +17,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, most_rows: int) -> DataFrame:
+    """A saved table for one side of a join: broadcast if it has few rows, shuffled otherwise."""
+    return F.broadcast(df) if df.count() <= most_rows else df
