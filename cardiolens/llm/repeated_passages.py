@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.storage import saved, small_side
-from cardiolens.llm.words import NOT_BLANK, find_words, sequence_hashes
+from cardiolens.llm.words import NOT_BLANK, find_words, sequence_hashes, slices
 
 WINDOW = 20
 #: Words of a minimiser.
@@ -64,7 +64,7 @@ def _spans(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one minimiser, as packed words; repeats within the batch are reported at once and stay."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         batch = batch.take(pc.sort_indices(batch.column("doc_id")))
         words = find_words(batch.column("text"), NOT_BLANK, fold=False)
         at, text = words.windows(WINDOW)
@@ -165,8 +165,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i in range(0, batch.num_rows, 1000):
-            part = batch.slice(i, 1000)
+        for part in slices(batch):
             words = find_words(part.column("text"), NOT_BLANK, fold=False)
             whole = words.data.tobytes()
             removed, kept = [], []

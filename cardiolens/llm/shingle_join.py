@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cardiolens.llm.graph import components
 from cardiolens.llm.groups import meeting_chunks
 from cardiolens.llm.storage import saved, small_side
-from cardiolens.llm.words import NOT_BLANK, find_words, mixed, sequence_hashes
+from cardiolens.llm.words import NOT_BLANK, find_words, mixed, sequence_hashes, slices
 
 SHINGLE = 5
 #: Similar: PERCENT * size of the union <= 100 * size of the intersection.
@@ -145,24 +145,23 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _sized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         shingles, first = shingle_sets(batch.column("text"))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(set_hashes(shingles, first))], names=["doc_id", "n_shingles", "set"])
 
 
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, 2000):
-            shingles, first = shingle_sets(batch.column("text").slice(i, 2000))
-            names = set_hashes(shingles, first)
-            _, one_each = np.unique(names, return_index=True)
-            keep = np.zeros(len(names), bool)
-            keep[one_each] = True
-            # Identical sets are signed once.
-            inside = np.repeat(keep, np.diff(first))
-            shingles, sizes = shingles[inside], np.diff(first)[keep]
-            signs, owner = signatures(shingles, np.concatenate([[0], np.cumsum(sizes)]))
-            yield pa.RecordBatch.from_arrays([pa.array(signs.view(np.int64)), pa.array(names[keep][owner])], names=["sign", "set"])
+    for batch in (part for whole in batches for part in slices(whole)):
+        shingles, first = shingle_sets(batch.column("text"))
+        names = set_hashes(shingles, first)
+        _, one_each = np.unique(names, return_index=True)
+        keep = np.zeros(len(names), bool)
+        keep[one_each] = True
+        # Identical sets are signed once.
+        inside = np.repeat(keep, np.diff(first))
+        shingles, sizes = shingles[inside], np.diff(first)[keep]
+        signs, owner = signatures(shingles, np.concatenate([[0], np.cumsum(sizes)]))
+        yield pa.RecordBatch.from_arrays([pa.array(signs.view(np.int64)), pa.array(names[keep][owner])], names=["sign", "set"])
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +193,7 @@ def _known_sets(docs: DataFrame, sets: DataFrame, needed: DataFrame) -> DataFram
     texts = docs.join(small_side(readers, BROADCAST_ROWS), "doc_id").select("set", "text")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             shingles, first = shingle_sets(batch.column("text"))
             own = np.flatnonzero(set_hashes(shingles, first) == batch.column("set").to_numpy())
             own_sets = [shingles[first[i] : first[i + 1]] for i in own]

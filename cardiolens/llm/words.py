@@ -7,6 +7,7 @@ point. Words get 64-bit hashes; a sequence of words is hashed from those.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,6 +86,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(batch: pa.RecordBatch, texts: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with about ``most_bytes`` of text, so that long texts don't add up; at least one run."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    run = np.cumsum(sizes) // most_bytes
+    begin = np.flatnonzero(np.append(True, run[1:] != run[:-1])) if len(run) else np.zeros(1, np.int64)
+    for a, b in zip(begin.tolist(), [*begin[1:].tolist(), batch.num_rows], strict=True):
+        yield batch.slice(a, b - a)
+
+
 def find_words(texts: pa.Array, kind: np.ndarray, fold: bool) -> Words:
     """Words whose bytes are all of ``kind``; with ``fold``, after lower-casing A to Z."""
     data, offsets = text_bytes(texts)
