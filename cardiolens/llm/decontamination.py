@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.storage import saved
-from cardiolens.llm.words import ALPHANUMERIC, find_words
+from cardiolens.llm.words import ALPHANUMERIC, find_words, slices
 
 WINDOW = 10
 #: Items searched for in one pass over the documents; a larger benchmark takes several.
@@ -101,8 +101,7 @@ def _searched(patterns: list[Patterns]) -> Callable[[Iterable[pa.RecordBatch]],
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 2000):
-                yield one(batch.slice(i, 2000))
+            yield from map(one, slices(batch))
 
     def one(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column("text"), ALPHANUMERIC, fold=True)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm.words import ALPHANUMERIC, Words, find_words
+from cardiolens.llm.words import ALPHANUMERIC, Words, find_words, slices
 
 #: Labelled documents that a model is fitted on, at most, of each label.
 TOXIC_ROWS, CLEAN_ROWS = 6_000, 12_000
@@ -171,9 +171,13 @@ class ToxicityModel:
 
         @F.arrow_udf(RESULT)
         def toxicity(texts: pa.Array) -> pa.Array:
-            words = find_words(texts, ALPHANUMERIC, fold=True)
-            score, marginals = self.score(words)
-            spans = _spans(words, np.flatnonzero(marginals >= 0.5), len(score), texts)
+            scores, spans = [], []
+            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), most_bytes=12 << 20):
+                words = find_words(part.column("text"), ALPHANUMERIC, fold=True)
+                score, marginals = self.score(words)
+                scores.append(score)
+                spans += _spans(words, np.flatnonzero(marginals >= 0.5), len(score), part.column("text"))
+            score = np.concatenate(scores)
             return pa.StructArray.from_arrays([pa.array(score), pa.array(spans, pa.list_(pa.int64()))], ["score", "spans"])
 
         return toxicity(text)
@@ -207,7 +211,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text")
 
     def hashed(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             words = find_words(batch.column("text"), ALPHANUMERIC, fold=True)
             parts = [words.hashes[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("toxic").cast(pa.int64()), pa.array(parts, pa.binary())], names=["doc_id", "toxic", "words"])
