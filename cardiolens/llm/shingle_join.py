@@ -37,7 +37,7 @@ PERCENT = 80
 #: A band of sizes ends at this multiple of its start.
 BAND = 1.5
 #: Rounds of comparisons with picked sets, and comparisons of each set in a round.
-ROUNDS, PICKS = 3, 3
+ROUNDS, PICKS = 3, 12
 #: Sets with one signature that are paired up by a join, and sets in a chunk of larger groups.
 JOINED, CHUNK = 32, 2_000
 #: Rows of (id, hash) that may be broadcast: 64 MB.
@@ -81,7 +81,7 @@ def most_different(total: np.ndarray) -> np.ndarray:
 
 def outline(shingles: np.ndarray) -> np.ndarray:
     """Whether an odd number of shingles falls into each of a power of two of slots, as packed bits."""
-    bits = max(len(shingles) * 2, 8).bit_length()
+    bits = max(len(shingles) * 4, 8).bit_length()
     counts = np.bincount((shingles & np.uint64((1 << bits) - 1)).astype(np.int64), minlength=1 << bits)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little")
 
@@ -223,12 +223,15 @@ def _verified(known: DataFrame, pairs: DataFrame) -> DataFrame:
                 keep.append(100 * same >= PERCENT * (len(both) - same))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def side(name: str, column: str, value: str) -> DataFrame:
-        return known.select(F.col("set").alias(name), F.col(column).alias(value), F.expr("length(shingles) div 8").alias(f"size_{name}")).dropDuplicates([name])
+    def side(sets: DataFrame, name: str, column: str, value: str) -> DataFrame:
+        return sets.select(F.col("set").alias(name), F.col(column).alias(value), F.expr("length(shingles) div 8").alias(f"size_{name}")).dropDuplicates([name])
 
-    rough = pairs.join(side("a", "outline", "x"), "a").join(side("b", "outline", "y"), "b")
+    rough = pairs.join(side(known, "a", "outline", "x"), "a").join(side(known, "b", "outline", "y"), "b")
     close = saved(rough.select("a", "b", "x", "y", F.expr("size_a + size_b").alias("total")).mapInArrow(compare_outlines, "a long, b long"), "shingle-close")
-    full = close.join(side("a", "shingles", "x"), "a").join(side("b", "shingles", "y"), "b")
+    # Only the sets in close pairs move with all their shingles.
+    ids = saved(close.select(F.col("a").alias("set")).union(close.select("b")).distinct(), "shingle-needed")
+    needed = known.join(small_side(ids, BROADCAST_ROWS), "set")
+    full = close.join(side(needed, "a", "shingles", "x"), "a").join(side(needed, "b", "shingles", "y"), "b")
     return saved(full.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "shingle-links")
 
 
