@@ -36,8 +36,8 @@ def nan_to_null(col: str) -> Column:
 
 
 def units_sql(col: str) -> str:
-    """The value as an exact whole number of 1e-8 units; NULL for NULL and NaN."""
-    return f"TRY_CAST(ROUND({q(col)} * 1e8) AS DECIMAL(20,0))"
+    """The value as an exact whole number of 1e-8 units; NULL for NULL and NaN, an error beyond 1e20."""
+    return f"CAST(ROUND(NANVL({q(col)}, CAST(NULL AS DOUBLE)) * 1e8) AS DECIMAL(28,0))"
 
 
 def half_up_mean_sql(col: str, digits: int) -> str:

@@ -128,9 +128,9 @@ def dashboard_requests_batch(clean: DataFrame, requests: DataFrame) -> DataFrame
 # Jobs over a source folder (the saved clean table, built once per folder).
 
 def _clean(spark, folder):
-    from .patients import ensure_patient_table
+    from .patients import patient_table
 
-    return ensure_patient_table(spark, folder)
+    return patient_table(spark, folder)
 
 
 def dashboard_counters_job(spark, folder: str) -> DataFrame:

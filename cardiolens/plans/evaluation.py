@@ -64,9 +64,9 @@ def accuracy_by_site(spark: SparkSession, folder: str) -> DataFrame:
     row per current record), so only two columns are scanned and no
     de-duplication of the raw exam rows is repeated.
     """
-    from .patients import ensure_patient_table
+    from .patients import patient_table
 
-    sites = ensure_patient_table(spark, folder).select("record_id", "site_code")
+    sites = patient_table(spark, folder).select("record_id", "site_code")
     joined = scored_rows(spark, folder).join(sites, "record_id")
     out = joined.groupBy("model_run", "site_code").agg(
         F.count(F.lit(1)).alias("scored"),

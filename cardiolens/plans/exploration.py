@@ -16,11 +16,11 @@ from ..operators.fill import fill
 from ..operators.scaling import minmax_expr, minmax_stats, scale_minmax, scale_standard, standard_stats, zscore_expr
 from ..schema import CLINICAL, FEATURES, KEY, LABEL
 from ..session import ensure_checkpoint_dir
-from .patients import current_records, ensure_patient_table, exam_records
+from .patients import current_records, patient_table, exam_records
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return ensure_patient_table(spark, folder)
+    return patient_table(spark, folder)
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:

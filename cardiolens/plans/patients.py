@@ -129,6 +129,13 @@ def ensure_patient_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"`{db}`.`{CLEAN_TABLE}`")
 
 
+def patient_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved ``patients_clean``, rebuilt first if exam files were added or changed since."""
+    db = catalog.database_for(spark, folder)
+    catalog.refresh_table(spark, db, CLEAN_TABLE, exam_records(spark, folder), lambda: clean_patients(materialized_current(spark, folder)))
+    return spark.table(f"`{db}`.`{CLEAN_TABLE}`")
+
+
 def verify_clean_export(spark: SparkSession, folder: str, export_dir: str | None = None) -> DataFrame:
     """Write the clean table as CSV, re-read the written files and count missing values."""
     export_dir = export_dir or run_dir(spark, "clean_export")

@@ -16,7 +16,7 @@ from ..functions.expressions import q
 from ..operators import summary as S
 from ..operators.cohort import top_k_per_group
 from ..sources import catalog
-from .patients import CLEAN_TABLE, CLEAN_TABLE_CTE, ensure_patient_table
+from .patients import CLEAN_TABLE, CLEAN_TABLE_CTE, patient_table
 
 ILL = D.ILL_PREDICATE
 
@@ -199,11 +199,11 @@ def mean_heart_rate_by_pain_type(clean: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Jobs over a source folder.  They read the saved clean table (built once per
-# folder by ``ensure_patient_table``), so each report scans only its columns.
+# folder by ``patient_table``), so each report scans only its columns.
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return ensure_patient_table(spark, folder)
+    return patient_table(spark, folder)
 
 
 def report_severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,7 +312,7 @@ def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     The views are permanent catalog views whose text reads the saved table,
     so any SQL client of the catalog sees the same figures.
     """
-    ensure_patient_table(spark, folder)
+    patient_table(spark, folder)
     db = catalog.database_for(spark, folder)
     source = f"`{db}`.`{CLEAN_TABLE}`"
     for name, spec in DASHBOARD_VIEWS.items():

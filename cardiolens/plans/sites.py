@@ -15,7 +15,7 @@ from ..functions import dimensions as D
 from ..functions.expressions import half_up_mean_sql, half_up_ratio_sql, prevalence_sql
 from ..schema import FEATURES
 from ..sources.tables import read_table
-from .patients import current_records, ensure_patient_table, exam_records
+from .patients import current_records, patient_table, exam_records
 
 LATE_AFTER_SECONDS = 30 * 24 * 3600
 _MICROS = 1_000_000
@@ -28,7 +28,7 @@ def delay_micros() -> F.Column:
 
 def site_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Patients, prevalence and mean age per site, with the site's trimmed name and country."""
-    clean = ensure_patient_table(spark, folder)
+    clean = patient_table(spark, folder)
     per_site = clean.groupBy("site_code").agg(
         F.count(F.lit(1)).alias("pacientes"),
         F.expr(f"CAST(SUM(CASE WHEN {D.ILL_PREDICATE} THEN 1 ELSE 0 END) AS BIGINT)").alias("con_enfermedad"),
@@ -45,7 +45,7 @@ def site_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_prevalence_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Exams and prevalence per site and calendar month of the exam."""
-    clean = ensure_patient_table(spark, folder)
+    clean = patient_table(spark, folder)
     return clean.groupBy("site_code", F.trunc(F.to_date("exam_ts"), "month").alias("exam_month")).agg(
         F.count(F.lit(1)).alias("pacientes"),
         F.expr(f"CAST(SUM(CASE WHEN {D.ILL_PREDICATE} THEN 1 ELSE 0 END) AS BIGINT)").alias("con_enfermedad"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import shared_dir
@@ -49,6 +51,32 @@ def ensure_table(spark: SparkSession, database: str, table: str, build) -> bool:
     return True
 
 
+#: Table property that tells which input files a saved table was built from.
+INPUT_PROPERTY = "cardiolens.input"
+
+
+def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """A digest of the files behind ``df``: their paths, sizes and modification times."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        digest.update(f"{name} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
+def refresh_table(spark: SparkSession, database: str, table: str, source: DataFrame, build) -> None:
+    """Save ``build()`` as the table unless the saved one was built from the same files as ``source``."""
+    name, now = f"`{database}`.`{table}`", input_fingerprint(spark, source)
+    if table_exists(spark, database, table):
+        known = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if known.get(INPUT_PROPERTY) == now:
+            return
+    save_table(build(), database, table)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{INPUT_PROPERTY}' = '{now}')")
+
+
 def publish_view(spark: SparkSession, database: str, view: str, select_sql: str) -> None:
     """Create or replace a permanent view defined by a SELECT statement."""
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` AS {select_sql}")
