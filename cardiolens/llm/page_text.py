@@ -83,8 +83,10 @@ class PageParser(HTMLParser):
                 break
         if tag not in INLINE_TAGS:
             self.flush()
-        known = dict(attrs)
-        words = re.findall(r"[a-z]+|[0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(known.get(k) or "" for k in ("class", "id", "role"))).lower())
+        known, words = dict(attrs), []
+        if not known.keys().isdisjoint(("class", "id", "role")):
+            named = " ".join(known.get(k) or "" for k in ("class", "id", "role"))
+            words = re.findall(r"[a-z]+|[0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())
         frame = bool(self.open and self.open[-1][2]) or tag in FRAME_TAGS or "hidden" in known or (tag == "header" and not self.inside_main)
         frame = frame or (tag not in ("html", "body", "main") and not FRAME_WORDS.isdisjoint(words))
         self.inside_main += tag in MAIN_TAGS

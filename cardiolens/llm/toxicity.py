@@ -54,7 +54,7 @@ class Lexicon:
         return out
 
 
-def learn_lexicon(hashes: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> Lexicon:
+def learn_lexicon(hashes: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> Lexicon:
     """Words that nearly only toxic documents use.
 
     A word in ``n`` documents is in toxic ones alone with chance
@@ -62,10 +62,14 @@ def learn_lexicon(hashes: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> Lex
     the whole vocabulary would look like that by chance, and as perhaps toxic
     up to twenty such words.
     """
-    words, code = np.unique(hashes, return_inverse=True)
-    pairs = np.unique(code.astype(np.int64) * len(toxic) + doc)
-    word, is_toxic = pairs // len(toxic), toxic[pairs % len(toxic)]
-    bad, total = np.bincount(word, is_toxic, len(words)), np.bincount(word, minlength=len(words))
+    each = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+    is_toxic = np.repeat(toxic > 0, [len(x) for x in each])
+    word = np.concatenate([*each, np.zeros(0, np.uint64)])
+    order = np.argsort(word)
+    word, is_toxic = word[order], is_toxic[order]
+    begin = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+    words, total = word[begin], np.diff(np.append(begin, len(word)))
+    bad = np.add.reduceat(is_toxic.astype(np.int32), begin) if len(begin) else np.zeros(0, np.int32)
     share = min(max(toxic.mean(), 1e-6), 1 - 1e-6) if len(toxic) else 0.5
     surprise = bad * -np.log(share) + (total - bad) * np.log(0.02 / (1 - share)) - np.log(max(len(words), 1))
     kinds = np.where(surprise > 3, 2, np.where(surprise > -3, 1, 0)).astype(np.int8) * (bad > 0)
@@ -221,9 +225,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     words = [np.frombuffer(x.as_buffer(), np.uint64) for x in sample["words"]]
     first = np.concatenate([[0], np.cumsum([len(x) for x in words], dtype=np.int64)])
     hashes = np.concatenate([*words, np.zeros(0, np.uint64)])
-    doc = np.repeat(np.arange(len(toxic)), np.diff(first))
-    lexicon = learn_lexicon(hashes, doc, toxic)
+    del sample, words
+    lexicon = learn_lexicon(hashes, first, toxic)
     kinds = lexicon.kinds_of(hashes)
+    del hashes
+    doc = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(first))
     # A word that is only perhaps toxic is so where nothing else explains a toxic document.
     explained = np.bincount(doc, kinds == 2, len(toxic)) > 0
     tags = ((kinds == 2) | ((kinds == 1) & ~explained[doc])) * toxic[doc]
@@ -233,7 +239,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     stops = np.concatenate([[0], np.cumsum(np.diff(first)[chosen])])
     field = fit_field(kinds[inside], np.union1d(stops, np.arange(0, stops[-1], STRETCH)), tags[inside])
     model = ToxicityModel(lexicon, field, 1.0, 0.0)
-    model.slope, model.level = _calibrated(model._evidence(field.marginals(kinds, first), first), toxic)
+    evidence = [np.zeros(0)]
+    for i in range(0, len(toxic), 2000):
+        own = first[i : i + 2001]
+        evidence.append(model._evidence(field.marginals(kinds[own[0] : own[-1]], own - own[0]), own - own[0]))
+    model.slope, model.level = _calibrated(np.concatenate(evidence), toxic)
     return model
 
 
