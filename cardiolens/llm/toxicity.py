@@ -176,7 +176,7 @@ class ToxicityModel:
         @F.arrow_udf(RESULT)
         def toxicity(texts: pa.Array) -> pa.Array:
             scores, spans = [], []
-            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), most_bytes=12 << 20):
+            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
                 words = find_words(part.column("text"), ALPHANUMERIC, fold=True)
                 score, marginals = self.score(words)
                 scores.append(score)
