@@ -74,37 +74,32 @@ def dashboard_filter_bounds(clean: DataFrame) -> DataFrame:
 
 
 BOUNDS = ["age_min", "age_max", "sex_min", "sex_max"]
+#: Ages are joined by whole years; the first and last bucket also take all ages beyond, and one more takes rows without age.
+YOUNGEST, OLDEST, NO_AGE = 0, 120, -1
+
+
+def _age_bucket(age: str) -> F.Column:
+    return F.floor(F.least(F.greatest(F.col(age), F.lit(float(YOUNGEST))), F.lit(float(OLDEST)))).cast("int")
 
 
 def dashboard_requests_batch(clean: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every logged filter request: patients per diagnosis level under its ranges.
 
-    Rows are first reduced to a histogram over ``(age, sex, num)``, whose size
-    is bounded by the value domains rather than the row count.  Requests are
-    reduced to their distinct bound sets.  Each bound set is expanded over the
-    whole-year age buckets it spans and equi-joined with the histogram on the
-    bucket, then the exact inclusive bounds are applied.  This is a
-    bucketized range join: no request is compared with every row, and the
-    join is an ordinary hash or sort-merge join on ``(bucket)``.
+    Rows are first reduced to a histogram over ``(age, sex, num)``, and
+    requests to their distinct bounds.  Each set of bounds is expanded over the
+    whole-year age buckets it spans and joined with the histogram on the
+    bucket, then the exact inclusive bounds are applied.  So no request is
+    compared with every row.  A bound that isn't set lets every row pass, also
+    those without a value.
     """
     cells = (
         clean.groupBy("age", "sex", "num")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("bucket", F.floor("age").cast("long"))
-    )
-    domain = cells.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).collect()[0]
-    if domain["lo"] is None:
-        return requests.select(
-            F.col("request_id"), F.lit(None).cast("int").alias("nivel_enfermedad"), F.lit(0).cast("long").alias("pacientes")
-        ).limit(0)
-    lo, hi = int(domain["lo"]), int(domain["hi"])
-
-    bound_sets = requests.select(*BOUNDS).distinct()
-    start = F.greatest(F.coalesce(F.floor("age_min").cast("long"), F.lit(lo)), F.lit(lo))
-    stop = F.least(F.coalesce(F.floor("age_max").cast("long"), F.lit(hi)), F.lit(hi))
-    spans = bound_sets.withColumn(
-        "bucket", F.explode(F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<long>")))
+        .withColumn("bucket", F.when(F.col("age").isNull(), NO_AGE).otherwise(_age_bucket("age")))
     )
+    start = F.when(F.col("age_min").isNull(), F.when(F.col("age_max").isNull(), NO_AGE).otherwise(YOUNGEST)).otherwise(_age_bucket("age_min"))
+    stop = F.when(F.col("age_max").isNull(), OLDEST).otherwise(_age_bucket("age_max"))
+    spans = requests.select(*BOUNDS).distinct().withColumn("bucket", F.explode(F.when(start <= stop, F.sequence(start, stop))))
     age_ok = (F.col("age_min").isNull() | (F.col("age") >= F.col("age_min"))) & (
         F.col("age_max").isNull() | (F.col("age") <= F.col("age_max"))
     )

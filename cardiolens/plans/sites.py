@@ -204,15 +204,13 @@ def corrected_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     from ..schema import CLINICAL, VERSION_ORDER
 
     raw = exam_records(spark, folder)
-    version = F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c).cast("double").alias(c) for c in CLINICAL])
-    ends = raw.groupBy("record_id").agg(
-        F.first("site_code").alias("site_code"), F.min(version).alias("first"), F.max(version).alias("last")
-    )
+    version = F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c).cast("double").alias(c) for c in CLINICAL], "site_code")
+    ends = raw.groupBy("record_id").agg(F.min(version).alias("first"), F.max(version).alias("last"))
     changed = ends.where(
         F.struct(*[F.col(f"first.{c}") for c in VERSION_ORDER]) != F.struct(*[F.col(f"last.{c}") for c in VERSION_ORDER])
     )
     pairs = ", ".join(f"'{c}', first.`{c}`, last.`{c}`" for c in CLINICAL)
-    long = changed.selectExpr("record_id", "site_code", f"stack({len(CLINICAL)}, {pairs}) AS (column_name, first_value, current_value)")
+    long = changed.selectExpr("record_id", "last.site_code", f"stack({len(CLINICAL)}, {pairs}) AS (column_name, first_value, current_value)")
     return long.where(~F.col("first_value").eqNullSafe(F.col("current_value")))
 
 

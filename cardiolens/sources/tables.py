@@ -7,27 +7,17 @@ scan.
 Upsert targets
 --------------
 Spark's built-in file sources cannot update rows in place, so a keyed target
-is split into buckets, contiguous ranges of the integer key
-(``key >> bucket_bits``), and kept as numbered versions:
-
-* ``<target>/v=<n>/bucket=<b>`` holds the *full* state of bucket ``b``;
-* ``<target>/d=<n>/bucket=<b>`` holds a *delta*: only the rows upsert ``n``
-  brought to bucket ``b``.
-
-A bucket's state is its newest full version plus the deltas written after
-it, merged by keeping the newest row per key.  By default an upsert rewrites
-the buckets it touches (new records cluster in the newest key ranges when
-keys grow with time, so few buckets are touched).  For write-heavy targets
-with random keys and rare readers, ``max_deltas > 1`` makes an upsert append
-deltas instead, so its cost follows the batch; a bucket is compacted
-(rewritten whole, deltas folded in) once it has gathered ``max_deltas``.  Small derived tables (counts, histograms) are written whole
-per version with :func:`write_snapshot` / :func:`write_buckets`.
+is split into a fixed number of buckets and kept as numbered versions:
+``<target>/v=<n>/bucket=<b>`` holds the full state of bucket ``b`` after
+upsert ``n``.  Runs of neighbouring keys share a bucket, so an upsert of keys
+that lie close together rewrites few of them.  Small derived tables (counts,
+histograms) are written with :func:`write_snapshot` and :func:`write_buckets`.
 
 Writing version ``n`` is idempotent: it is computed from versions *below*
-``n`` and overwrites ``v=<n>`` and ``d=<n>``, and a folder counts only once its
-``_SUCCESS`` marker exists.  A streaming ``foreachBatch`` sink that uses its
-batch id as the version therefore gives exactly-once results even when a
-batch is replayed after a failure.
+``n`` and overwrites ``v=<n>``, and a folder counts only once its ``_SUCCESS``
+marker exists.  A streaming ``foreachBatch`` sink that uses its batch id as
+the version therefore gives exactly-once results even when a batch is
+replayed after a failure.
 """
 
 from __future__ import annotations
@@ -37,6 +27,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Buckets of a keyed target, whatever range its keys span, and the bits of a key that don't matter for its bucket.
+BUCKETS, RUN_BITS = 256, 16
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``folder``."""
@@ -49,123 +42,52 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed(spark: SparkSession, target: str, prefix: str) -> dict[int, list[int]]:
-    """``{version: [buckets]}`` of committed ``<prefix>=<n>`` folders of a target."""
+def _committed(spark: SparkSession, target: str) -> dict[int, list[int]]:
+    """``{version: [buckets]}`` of a target's committed versions."""
     fs, root = _fs(spark, target)
     if not fs.exists(root):
         return {}
     out = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if not (name.startswith(prefix + "=") and fs.exists(status.getPath().suffix("/_SUCCESS"))):
-            continue
-        buckets = [
-            int(b.getPath().getName()[len("bucket="):])
-            for b in fs.listStatus(status.getPath())
-            if b.getPath().getName().startswith("bucket=")
-        ]
-        out[int(name[len(prefix) + 1:])] = buckets
+        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            inside = [b.getPath().getName() for b in fs.listStatus(status.getPath())]
+            out[int(name[2:])] = [int(b[len("bucket="):]) for b in inside if b.startswith("bucket=")]
     return out
 
 
 def snapshot_versions(spark: SparkSession, target: str) -> list[int]:
-    """Committed version numbers of a target (full or delta)."""
-    return sorted(set(_committed(spark, target, "v")) | set(_committed(spark, target, "d")))
-
-
-def _bucket_state(
-    spark: SparkSession, target: str, before: int | None = None
-) -> dict[int, tuple[str | None, list[str]]]:
-    """For every bucket: the folder of its newest full version and of the deltas after it."""
-    full = _committed(spark, target, "v")
-    deltas = _committed(spark, target, "d")
-    newest: dict[int, int] = {}
-    for version, buckets in full.items():
-        if before is None or version < before:
-            for b in buckets:
-                newest[b] = max(newest.get(b, -1), version)
-    pending: dict[int, list[int]] = {}
-    for version, buckets in deltas.items():
-        if before is None or version < before:
-            for b in buckets:
-                if version > newest.get(b, -1):
-                    pending.setdefault(b, []).append(version)
-    state = {}
-    for b in set(newest) | set(pending):
-        base = f"{target}/v={newest[b]}/bucket={b}" if b in newest else None
-        state[b] = (base, [f"{target}/d={v}/bucket={b}" for v in sorted(pending.get(b, []))])
-    return state
-
-
-def _read_state(
-    spark: SparkSession,
-    state: dict[int, tuple[str | None, list[str]]],
-    key: str | None,
-    order: Sequence[str] | None,
-    with_bucket: bool = False,
-) -> DataFrame | None:
-    """Rows of the given bucket states; buckets with deltas are merged to the newest row per key.
-
-    All folders are read in one scan per kind (settled / to merge); the
-    bucket number is taken from each row's file path.
-    """
-    from ..operators.versions import latest_versions
+    """Committed version numbers of a target."""
+    return sorted(_committed(spark, target))
 
-    def load(paths: list[str]) -> DataFrame:
-        df = spark.read.parquet(*sorted(paths))
-        if with_bucket:
-            df = df.withColumn("bucket", F.regexp_extract(F.input_file_name(), r"bucket=(-?[0-9]+)", 1).cast("long"))
-        return df
-
-    settled = [base for base, extra in state.values() if base and not extra]
-    merging = [p for base, extra in state.values() if extra for p in ([base] if base else []) + extra]
-    parts = []
-    if settled:
-        parts.append(load(settled))
-    if merging:
-        if key is None or order is None:
-            raise ValueError("this target holds deltas; pass its key and version order to read it")
-        parts.append(latest_versions(load(merging), key, list(order)))
-    return _union(parts) if parts else None
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
+def _bucket_folders(spark: SparkSession, target: str, before: int | None = None) -> dict[int, str]:
+    """The newest folder of every bucket, of versions below ``before`` if given."""
+    folders = {}
+    for version, buckets in sorted(_committed(spark, target).items()):
+        if before is None or version < before:
+            folders |= {b: f"{target}/v={version}/bucket={b}" for b in buckets}
+    return folders
 
-def read_snapshot(
-    spark: SparkSession,
-    target: str,
-    before: int | None = None,
-    key: str | None = None,
-    order: Sequence[str] | None = None,
-) -> DataFrame | None:
-    """The table as of its newest committed version (or the newest below ``before``).
 
-    ``key`` and ``order`` are needed for targets that hold deltas.
-    """
-    return _read_state(spark, _bucket_state(spark, target, before), key, order)
+def read_snapshot(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The table as of its newest committed version (or the newest below ``before``)."""
+    folders = _bucket_folders(spark, target, before)
+    return spark.read.parquet(*folders.values()) if folders else None
 
 
 def version_buckets(spark: SparkSession, target: str, version: int) -> list[int]:
-    """Buckets that one committed version wrote (whole or as a delta)."""
-    return sorted(set(_committed(spark, target, "v").get(version, [])) | set(_committed(spark, target, "d").get(version, [])))
+    """Buckets that one committed version wrote."""
+    return sorted(_committed(spark, target).get(version, []))
 
 
-def read_buckets(
-    spark: SparkSession,
-    target: str,
-    version: int,
-    buckets: list[int],
-    key: str | None = None,
-    order: Sequence[str] | None = None,
-) -> DataFrame | None:
-    """The state of the given buckets as of ``version``, with a ``bucket`` column."""
-    state = _bucket_state(spark, target, before=version + 1)
-    return _read_state(spark, {b: state[b] for b in buckets if b in state}, key, order, with_bucket=True)
+def read_buckets(spark: SparkSession, target: str, version: int, buckets: list[int]) -> DataFrame | None:
+    """The state of the given buckets as of ``version``, with a ``bucket`` column taken from each row's file path."""
+    folders = _bucket_folders(spark, target, before=version + 1)
+    paths = [folders[b] for b in buckets if b in folders]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths).withColumn("bucket", F.regexp_extract(F.input_file_name(), r"bucket=([0-9]+)", 1).cast("int"))
 
 
 def write_buckets(df: DataFrame, path: str, version: int | None = None) -> None:
@@ -184,46 +106,24 @@ def write_snapshot(df: DataFrame, target: str, version: int) -> None:
 
 
 def upsert_latest(
-    spark: SparkSession,
-    target: str,
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    version: int | None = None,
-    bucket_bits: int = 16,
-    max_deltas: int = 1,
+    spark: SparkSession, target: str, rows: DataFrame, key: str, order: Sequence[str], version: int | None = None
 ) -> int:
     """Merge ``rows`` into the keyed target, keeping per key the greatest ``order``.
 
-    With the default ``max_deltas=1`` every touched bucket is rewritten whole
-    (merged with its previous state), which keeps reads a plain scan.  A
-    larger ``max_deltas`` appends the rows of existing buckets as deltas and
-    compacts a bucket once it has that many, trading cheaper writes for reads
-    that merge deltas; new buckets are always written whole.
-    Returns the version written.  With ``version`` given (a stream's batch id
-    plus one), the merge starts from the versions below it, which makes a
-    replayed batch produce the same version again.
+    Buckets that hold one of the keys are written whole, merged with their
+    previous state.  Returns the version written.  With ``version`` given (a
+    stream's batch id plus one), the merge starts from the versions below it,
+    which makes a replayed batch produce the same version again.
     """
     from ..operators.versions import latest_versions
 
     if version is None:
-        existing = snapshot_versions(spark, target)
-        version = (existing[-1] + 1) if existing else 1
-    keyed = rows.withColumn("bucket", F.shiftright(F.col(key), bucket_bits))
-    touched = sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
-    state = _bucket_state(spark, target, before=version)
-    compact = [b for b in touched if b in state and len(state[b][1]) + 1 >= max_deltas]
-    whole = [b for b in touched if b not in state] + compact
-    append = [b for b in touched if b not in whole]
-    columns = [c for c in rows.columns]
-
-    if whole:
-        fresh = keyed.where(F.col("bucket").isin(whole))
-        old = _read_state(spark, {b: state[b] for b in compact}, key, order, with_bucket=True)
-        merged = fresh if old is None else old.select(*columns, "bucket").unionByName(fresh.select(*columns, "bucket"))
-        out = latest_versions(merged, key, list(order) + ["bucket"])
-        write_buckets(out.select(*columns, "bucket"), f"{target}/v={version}")
-    if append:
-        delta = latest_versions(keyed.where(F.col("bucket").isin(append)), key, list(order) + ["bucket"])
-        write_buckets(delta.select(*columns, "bucket"), f"{target}/d={version}")
+        version = max(snapshot_versions(spark, target), default=0) + 1
+    keyed = rows.withColumn("bucket", F.coalesce(F.pmod(F.shiftright(F.col(key), RUN_BITS), F.lit(BUCKETS)), F.lit(0)).cast("int"))
+    if version > 1:
+        touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+        old = read_buckets(spark, target, version - 1, touched)
+        keyed = keyed if old is None else old.select(*keyed.columns).unionByName(keyed)
+    merged = latest_versions(keyed, key, [*order, "bucket"])
+    write_buckets(merged.select(*rows.columns, "bucket"), f"{target}/v={version}")
     return version

@@ -1,11 +1,11 @@
-"""Versioned, key-range bucketed upsert targets."""
+"""Versioned, bucketed upsert targets."""
 
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from cardiolens.sources.tables import read_snapshot, snapshot_versions, upsert_latest
+from cardiolens.sources.tables import BUCKETS, read_snapshot, snapshot_versions, upsert_latest
 
 SCHEMA = "id long, ts string, v double"
 
@@ -15,44 +15,30 @@ def _rows(spark, rows):
 
 
 def _state(spark, target, before=None):
-    return sorted((r.id, r.v) for r in read_snapshot(spark, target, before, key="id", order=["ts"]).collect())
+    return sorted((r.id, r.v) for r in read_snapshot(spark, target, before).collect())
 
 
-def test_upsert_appends_deltas_to_touched_buckets_and_replays(spark):
+def _buckets(target, version):
+    return sorted(d for d in os.listdir(os.path.join(target, f"v={version}")) if d.startswith("bucket="))
+
+
+def test_upsert_rewrites_touched_buckets_and_replays(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
     first = [(1, "2024-01-01 00:00:00", 1.0), (2, "2024-01-01 00:00:00", 2.0), (70_000, "2024-01-01 00:00:00", 7.0)]
-    assert upsert_latest(spark, target, _rows(spark, first), "id", ["ts"], bucket_bits=16) == 1
+    assert upsert_latest(spark, target, _rows(spark, first), "id", ["ts"]) == 1
     # a correction of id 2 (newer) and a stale version of id 1 (older): bucket 0 only
     second = [(2, "2024-02-01 00:00:00", 20.0), (1, "2023-12-01 00:00:00", -1.0)]
-    upsert_latest(spark, target, _rows(spark, second), "id", ["ts"], version=2, bucket_bits=16, max_deltas=8)
-    assert _state(spark, target) == [(1, 1.0), (2, 20.0), (70_000, 7.0)]
-    # bucket 0 already existed: version 2 is a delta of that bucket alone
-    assert not os.path.exists(os.path.join(target, "v=2"))
-    assert sorted(d for d in os.listdir(os.path.join(target, "d=2")) if d.startswith("bucket=")) == ["bucket=0"]
-    # replaying version 2 gives the same table; the state before it is unchanged
-    upsert_latest(spark, target, _rows(spark, second), "id", ["ts"], version=2, bucket_bits=16, max_deltas=8)
-    assert _state(spark, target) == [(1, 1.0), (2, 20.0), (70_000, 7.0)]
+    for _ in range(2):  # replaying version 2 gives the same table
+        upsert_latest(spark, target, _rows(spark, second), "id", ["ts"], version=2)
+        assert _state(spark, target) == [(1, 1.0), (2, 20.0), (70_000, 7.0)]
+        assert _buckets(target, 2) == ["bucket=0"]
     assert _state(spark, target, before=2) == [(1, 1.0), (2, 2.0), (70_000, 7.0)]
     assert snapshot_versions(spark, target) == [1, 2]
 
 
-def test_upsert_compacts_after_max_deltas(spark):
-    target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
-    upsert_latest(spark, target, _rows(spark, [(1, "2024-01-01 00:00:00", 0.0)]), "id", ["ts"], bucket_bits=16, max_deltas=3)
-    for i in range(2, 6):
-        rows = [(1, f"2024-01-0{i} 00:00:00", float(i)), (i, "2024-01-01 00:00:00", float(i))]
-        upsert_latest(spark, target, _rows(spark, rows), "id", ["ts"], version=i, bucket_bits=16, max_deltas=3)
-    # versions 2 and 3 are deltas; version 4 folds them in; version 5 is a delta again
-    assert [v for v in (2, 3, 4, 5) if os.path.exists(os.path.join(target, f"v={v}"))] == [4]
-    assert os.path.exists(os.path.join(target, "d=5"))
-    assert _state(spark, target) == [(1, 5.0), (2, 2.0), (3, 3.0), (4, 4.0), (5, 5.0)]
-    assert _state(spark, target, before=4) == [(1, 3.0), (2, 2.0), (3, 3.0)]
-
-
-def test_default_upsert_rewrites_touched_buckets_whole(spark):
+def test_number_of_buckets_does_not_grow_with_the_keys(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
-    upsert_latest(spark, target, _rows(spark, [(1, "2024-01-01 00:00:00", 1.0), (70_000, "2024-01-01 00:00:00", 7.0)]), "id", ["ts"])
-    upsert_latest(spark, target, _rows(spark, [(2, "2024-01-02 00:00:00", 2.0)]), "id", ["ts"], version=2)
-    assert sorted(d for d in os.listdir(os.path.join(target, "v=2")) if d.startswith("bucket=")) == ["bucket=0"]
-    assert not os.path.exists(os.path.join(target, "d=2"))
-    assert _state(spark, target) == [(1, 1.0), (2, 2.0), (70_000, 7.0)]
+    rows = spark.range(-500, 1500).select((F.col("id") * 10_000_019).alias("id"), F.lit("2024-01-01").alias("ts"), F.lit(1.0).alias("v"))
+    upsert_latest(spark, target, rows.coalesce(1), "id", ["ts"])
+    assert len(_buckets(target, 1)) <= BUCKETS
+    assert read_snapshot(spark, target).count() == 2000
