@@ -4,6 +4,8 @@ Two sets with a Jaccard similarity of 0.8 or more differ in at most a ninth
 of the sum of their sizes. So the range of all shingles is dealt out to more
 parts than two sets of about that size may differ in: at least one part then
 holds the same shingles of both, and its hash is a signature that both share.
+A set signs one part more than it may differ in from any partner, always the
+first ones that aren't empty.
 Sizes fall into bands, each with its own number of parts; sets close to the
 border of two bands are also signed for the pairs across it.
 
@@ -19,7 +21,7 @@ Identical sets count as one throughout.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ SHINGLE = 5
 #: Similar: PERCENT * size of the union <= 100 * size of the intersection.
 PERCENT = 80
 #: A band of sizes ends at this multiple of its start.
-BAND = 1.5
+BAND = 2
 #: Rounds of comparisons with picked sets, and comparisons of each set in a round.
 ROUNDS, PICKS = 3, 12
 #: Sets with one signature that are paired up by a join, and sets in a chunk of larger groups.
@@ -81,7 +83,7 @@ def most_different(total: np.ndarray) -> np.ndarray:
 
 def outline(shingles: np.ndarray) -> np.ndarray:
     """Whether an odd number of shingles falls into each of a power of two of slots, as packed bits."""
-    bits = max(len(shingles) * 4, 8).bit_length()
+    bits = max(len(shingles) * 2, 8).bit_length()
     counts = np.bincount((shingles & np.uint64((1 << bits) - 1)).astype(np.int64), minlength=1 << bits)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little")
 
@@ -95,8 +97,8 @@ def outline_difference(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def size_bands(sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For pairs inside a band and for pairs across its lower border: the sets, a number of the group, and the largest sum of sizes."""
+def size_bands(sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For pairs inside a band and for pairs across its borders: the sets, a number of the group, and the largest sum of sizes of any pair in it and of any with that set."""
     limit = int(sizes.max(initial=1)) * 2 + 2
     borders = [1]
     while borders[-1] <= limit:
@@ -104,13 +106,16 @@ def size_bands(sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarr
     edges = np.array(borders)
     band = np.searchsorted(edges, sizes, side="right") - 1
     everything = np.arange(len(sizes))
-    out = [(everything, 2 * band, 2 * (edges[band + 1] - 1))]
+    largest = 100 * sizes // PERCENT
+    top = edges[band + 1] - 1
+    out = [(everything, 2 * band, 2 * top, sizes + np.minimum(largest, top))]
     for side in (0, 1):
         border = edges[band + side]
         below = border - 1
         # The partner below has PERCENT of the larger set's size at least.
         near = (100 * sizes >= PERCENT * border) if side else (PERCENT * sizes <= 100 * below)
-        out.append((everything[near], 2 * (band + side)[near] + 1, (below + 100 * below // PERCENT)[near]))
+        partner = largest if side else below
+        out.append((everything[near], 2 * (band + side)[near] + 1, (below + 100 * below // PERCENT)[near], (sizes + partner)[near]))
     return out
 
 
@@ -118,9 +123,9 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
     """Signatures of each set, and the set's position."""
     sizes = np.diff(first)
     found, owner = [], []
-    for sets, group, total in size_bands(sizes):
+    for sets, group, total, own_total in size_bands(sizes):
         keep = sizes[sets] > 0
-        sets, group, total = sets[keep], group[keep], total[keep]
+        sets, group, total, own_total = sets[keep], group[keep], total[keep], own_total[keep]
         differ = most_different(total)
         spare = np.where(differ > 0, 2 + differ // 30, 0)
         parts = differ + 1 + spare
@@ -132,14 +137,17 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
         slot = base[of] + ((salted >> np.uint64(32)) * parts[of].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         sums = np.zeros(int(parts.sum()), np.uint64)
         np.add.at(sums, slot, salted)
-        empty = np.bincount(slot, minlength=len(sums)) == 0
+        full = np.bincount(slot, minlength=len(sums)) > 0
         set_of = np.repeat(np.arange(len(sets)), parts)
-        # Empty parts say nothing, and are only signed where a set may have no other part in common with a similar one.
-        gaps = np.bincount(set_of[empty], minlength=len(sets))
-        lacking = gaps >= parts - most_different(np.minimum(total, count + 100 * count // PERCENT))
-        use = ~empty | lacking[set_of]
+        place = np.cumsum(full)
+        place -= (place[base] - full[base])[set_of]
+        needed = most_different(own_total) + 1
+        # Empty parts say nothing, and are only signed by sets that fill too few.
+        lacking = np.bincount(set_of[full], minlength=len(sets)) < needed
+        use = (full & (place <= needed[set_of])) | lacking[set_of]
         number = (np.arange(len(sums)) - base[set_of] + (group[set_of] << 32)).astype(np.uint64)
-        found.append(mixed(sums[use] + mixed(number[use])))
+        # 48 bits: chance agreements only cost a comparison, and rows move with fewer bytes.
+        found.append(mixed(sums[use] + mixed(number[use])) >> np.uint64(16))
         owner.append(sets[set_of[use]])
     return np.concatenate(found), np.concatenate(owner)
 
@@ -187,23 +195,22 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield full(np.array([True]))
 
 
-def _known_sets(docs: DataFrame, sets: DataFrame, needed: DataFrame) -> DataFrame:
-    """The shingles and outlines of the ``needed`` sets, from one document each."""
-    readers = saved(needed.join(sets.groupBy("set").agg(F.min("doc_id").alias("doc_id")), "set"), "shingle-readers")
+def _read_sets(docs: DataFrame, readers: DataFrame, form: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The sets in ``readers`` (set, doc_id), read from that document each: set, size, and content as ``form`` gives it."""
     texts = docs.join(small_side(readers, BROADCAST_ROWS), "doc_id").select("set", "text")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             shingles, first = shingle_sets(batch.column("text"))
             own = np.flatnonzero(set_hashes(shingles, first) == batch.column("set").to_numpy())
-            own_sets = [shingles[first[i] : first[i + 1]] for i in own]
-            columns = [batch.column("set").take(own), pa.array([x.tobytes() for x in own_sets], pa.binary()), pa.array([outline(x).tobytes() for x in own_sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["set", "shingles", "outline"])
+            content = [form(shingles[first[i] : first[i + 1]]).tobytes() for i in own]
+            yield pa.RecordBatch.from_arrays([batch.column("set").take(own), pa.array(np.diff(first)[own]), pa.array(content, pa.binary())], names=["set", "size", "content"])
 
-    return saved(texts.mapInArrow(read, "set long, shingles binary, outline binary"), "shingle-sets")
+    # Rows that repeat an id may give the same set again.
+    return texts.mapInArrow(read, "set long, size long, content binary").dropDuplicates(["set"])
 
 
-def _verified(known: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(docs: DataFrame, readers: DataFrame, outlines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Of ``pairs`` (a, b) of sets those that are similar: by outline first, then by their shingles."""
 
     def compare_outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,23 +230,21 @@ def _verified(known: DataFrame, pairs: DataFrame) -> DataFrame:
                 keep.append(100 * same >= PERCENT * (len(both) - same))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def side(sets: DataFrame, name: str, column: str, value: str) -> DataFrame:
-        return sets.select(F.col("set").alias(name), F.col(column).alias(value), F.expr("length(shingles) div 8").alias(f"size_{name}")).dropDuplicates([name])
+    def with_contents(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        for name, content in (("a", "x"), ("b", "y")):
+            pairs = pairs.join(sets.select(F.col("set").alias(name), F.col("content").alias(content), F.col("size").alias(f"size_{name}")), name)
+        return pairs.select("a", "b", "x", "y", F.expr("size_a + size_b").alias("total"))
 
-    rough = pairs.join(side(known, "a", "outline", "x"), "a").join(side(known, "b", "outline", "y"), "b")
-    close = saved(rough.select("a", "b", "x", "y", F.expr("size_a + size_b").alias("total")).mapInArrow(compare_outlines, "a long, b long"), "shingle-close")
-    # Only the sets in close pairs move with all their shingles.
-    ids = saved(close.select(F.col("a").alias("set")).union(close.select("b")).distinct(), "shingle-needed")
-    needed = known.join(small_side(ids, BROADCAST_ROWS), "set")
-    full = close.join(side(needed, "a", "shingles", "x"), "a").join(side(needed, "b", "shingles", "y"), "b")
-    return saved(full.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "shingle-links")
+    close = saved(with_contents(pairs, outlines).mapInArrow(compare_outlines, "a long, b long"), "shingle-close")
+    # Only the sets in close pairs are read again and move with all their shingles.
+    ids = close.select(F.col("a").alias("set")).union(close.select("b")).distinct()
+    needed = _read_sets(docs, saved(readers.join(ids, "set"), "shingle-needed"), np.asarray)
+    return saved(with_contents(close, needed).mapInArrow(compare, "a long, b long"), "shingle-links")
 
 
-def _between_groups(shared: DataFrame, group: DataFrame | None) -> DataFrame:
+def _between_groups(shared: DataFrame, group: DataFrame) -> DataFrame:
     """The rows of ``shared`` whose signature still connects different groups, with their group."""
-    if group is None:
-        return shared.withColumn("group", F.col("set"))
-    grouped = shared.join(group, F.col("set") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set")).drop("node", "component")
+    grouped = shared.select("sign", "set", "size").join(group, F.col("set") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set")).drop("node", "component")
     several = grouped.groupBy("sign").agg(F.count("set").alias("many"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("sign", "many")
     return saved(grouped.join(several, "sign"), "shingle-open")
 
@@ -250,9 +255,9 @@ def _joined_pairs(still: DataFrame) -> DataFrame:
     return one.join(other, (F.col("one.sign") == F.col("other.sign")) & fits).select(F.col("one.set").alias("a"), F.col("other.set").alias("b"))
 
 
-def _close_pairs(known: DataFrame, still: DataFrame) -> DataFrame:
+def _close_pairs(outlines: DataFrame, still: DataFrame) -> DataFrame:
     """Pairs of different groups with one signature whose outlines are close, found chunk by chunk."""
-    outlined = still.select("sign", "set", "group", "size").join(known.select("set", "outline").dropDuplicates(["set"]), "set")
+    outlined = still.select("sign", "set", "group", "size").join(outlines.select("set", F.col("content").alias("outline")), "set")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("size")
@@ -287,22 +292,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = saved(rows.mapInArrow(_sized, "doc_id long, n_shingles long, set long"), "shingle-sizes")
     signed = rows.select("text").mapInArrow(_signed, "sign long, set long").repartition("sign").sortWithinPartitions("sign", "set")
     shared = saved(signed.mapInArrow(_shared, "sign long, set long"), "shingle-shared")
-    known = _known_sets(rows, sets, shared.select("set").distinct())
+    readers = saved(shared.select("set").distinct().join(sets.groupBy("set").agg(F.min("doc_id").alias("doc_id")), "set"), "shingle-readers")
+    outlines = saved(_read_sets(rows, readers, outline), "shingle-outlines")
     shared = saved(shared.join(sets.groupBy("set").agg(F.max("n_shingles").alias("size")), "set"), "shingle-candidates")
 
-    links, group = None, None
+    links, still = None, shared.withColumn("group", F.col("set"))
     for number in range(ROUNDS):
-        still = _between_groups(shared, group)
         picked = still.groupBy("sign").agg(F.min_by(F.struct(F.col("set").alias("b"), F.col("group").alias("other")), F.xxhash64("sign", "set", F.lit(number))).alias("pick"))
         tried = still.join(picked, "sign").where("group != pick.other").groupBy(F.col("set").alias("a"), F.col("pick.b").alias("b")).count()
         best = tried.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))).where(F.col("place") <= PICKS)
-        found = _verified(known, saved(best.select("a", "b"), "shingle-picks"))
+        found = _verified(rows, readers, outlines, saved(best.select("a", "b"), "shingle-picks"))
         links = found if links is None else links.union(found)
-        group = components(links)
+        # Groups only grow, so a signature inside one group stays there.
+        still = _between_groups(still, components(links))
 
-    still = _between_groups(shared, group)
-    rest = saved(_joined_pairs(still.where(F.col("many") <= JOINED)).union(_close_pairs(known, still.where(F.col("many") > JOINED))).distinct(), "shingle-rest")
-    more = _verified(known, rest)
+    rest = saved(_joined_pairs(still.where(F.col("many") <= JOINED)).union(_close_pairs(outlines, still.where(F.col("many") > JOINED))).distinct(), "shingle-rest")
+    more = _verified(rows, readers, outlines, rest)
 
     group = components(links.union(more))
     named = sets.join(group, F.col("set") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "set").alias("group"))
