@@ -21,6 +21,7 @@ from ..session import run_dir
 from ..sources import catalog
 from ..sources.archives import classify_lines, is_data_member, member_lines, parse_members, rejected_lines
 from ..sources.csv_io import read_csv_inferred, write_csv
+from ..sources.zip_archives import read_zip_archives
 from . import reports as R
 
 LINE_KEY = ["archive_path", "member_name", "line_no"]
@@ -30,8 +31,11 @@ CLEAN_TABLE = "archive_exams_clean"
 
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive member listing, read with its declared schema."""
-    return spark.read.schema(ARCHIVE_MEMBER_SCHEMA).parquet(f"{folder.rstrip('/')}/archive_members.parquet")
+    """The members of all archives: from the listing ``archive_members`` if ``folder`` has one, else from its ZIP files."""
+    listing = f"{folder.rstrip('/')}/archive_members.parquet"
+    if catalog.path_exists(spark, listing):
+        return spark.read.schema(ARCHIVE_MEMBER_SCHEMA).parquet(listing)
+    return read_zip_archives(spark, folder)
 
 
 def ingest_archive_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import hashlib
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import shared_dir
@@ -55,6 +53,12 @@ def ensure_table(spark: SparkSession, database: str, table: str, build) -> bool:
 INPUT_PROPERTY = "cardiolens.input"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
     """A digest of the files behind ``df``: their paths, sizes and modification times."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()

@@ -6,7 +6,8 @@ modified_ts, content)``.  Spark's CSV reader cannot unzip, so the archives
 are read as whole binary files (``binaryFile``; one archive per row, at most
 2 GB each) and unpacked by a ``mapInPandas`` function on the executors.  The
 work is spread by archive: one task handles the archives of its split, and
-members are decoded one at a time.
+members are decoded one at a time.  A member that isn't UTF-8 stops the read
+with an error that names it, so no text is altered on the way in.
 """
 
 from __future__ import annotations
@@ -30,7 +31,10 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for info in archive.infolist():
                     if info.is_dir():
                         continue
-                    text = archive.read(info).decode("utf-8", errors="replace")
+                    try:
+                        text = archive.read(info).decode("utf-8")
+                    except UnicodeDecodeError as error:
+                        raise ValueError(f"{info.filename} in {path} is not UTF-8: {error}") from error
                     rows.append((path, info.filename, modified, text))
             if rows:
                 yield pd.DataFrame(rows, columns=["archive_path", "member_name", "modified_ts", "content"])

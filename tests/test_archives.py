@@ -1,6 +1,12 @@
 """Archive line parsing on made-up archive members (invented content, not real exams)."""
 
+import zipfile
+
+import pytest
+
+from cardiolens.plans.archives import ingest_archive_members
 from cardiolens.sources.archives import classify_lines, member_lines, parse_members, rejected_lines
+from cardiolens.sources.zip_archives import read_zip_archives
 
 GOOD = "63.0,1.0,1.0,145.0,233.0,1.0,2.0,150.0,0.0,2.3,3.0,0.0,6.0,0"
 
@@ -66,10 +72,6 @@ def test_values_and_rejections(spark):
 
 
 def test_zip_archives_feed_the_same_parse(spark, tmp_path):
-    import zipfile
-
-    from cardiolens.sources.zip_archives import read_zip_archives
-
     # made-up archive with one data member and one note
     folder = tmp_path / "landing"
     folder.mkdir()
@@ -82,3 +84,20 @@ def test_zip_archives_feed_the_same_parse(spark, tmp_path):
     assert names == ["README.txt", "exams_cln001.data"]
     assert [r.line_no for r in parse_members(members).collect()] == [1]
     assert [(r.line_no, r.reason) for r in rejected_lines(members).collect()] == [(2, "field_count")]
+    # The jobs read the same folder when it has no prepared listing.
+    assert [(r.line_no, r.age, r.num) for r in ingest_archive_members(spark, str(folder)).collect()] == [(1, 63.0, 0)]
+
+
+def test_member_that_is_not_utf8_is_named(spark, tmp_path):
+    # made-up archive with a deliberately undecodable member
+    with zipfile.ZipFile(tmp_path / "bad.zip", "w") as z:
+        z.writestr("exams_latin.data", b"\xe9\xff")
+    with pytest.raises(Exception, match="exams_latin.data in .*bad.zip is not UTF-8"):
+        read_zip_archives(spark, str(tmp_path)).collect()
+
+
+def test_label_beyond_its_type_is_rejected(spark):
+    # made-up line whose label is too large for an integer
+    line = GOOD.rsplit(",", 1)[0] + ",3000000000"
+    lines = spark.createDataFrame([("a.zip", "x.data", 1, line)], "archive_path string, member_name string, line_no int, line string")
+    assert classify_lines(lines).first().status == "bad_value"
