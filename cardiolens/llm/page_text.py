@@ -6,7 +6,9 @@ is part of the site's frame; one that differs is content. The entropy of what
 a branch holds over the site's pages, and of how it is built, measures that.
 
 Some branches need no statistics: navigation, footers, forms, scripts and
-whatever its class or id calls an advert, a menu, a comment and so on.
+whatever a whole class, id or role calls an advert, a menu, comments and so on,
+unless it holds the page's article. A name that only contains such a word, like
+``has-sidebar``, says little, so the style tree decides.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from cardiolens.llm.storage import saved
 
 #: Branches that never hold main text.
 FRAME_TAGS = frozenset("head title script style noscript template nav footer aside form button select option textarea input iframe object svg canvas dialog menu".split())
-#: The same by a word of their class, id or role.
+#: The same by their class, id or role, if it consists of such words.
 FRAME_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead "
     "cookie cookies consent gdpr notice notices notification popup modal overlay newsletter subscribe signup login share sharing social related recommended "
@@ -42,14 +44,30 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 LOW_IMPORTANCE, LEAST_PAGES = 0.3, 5
 #: Branches below this depth count as part of the one above.
 DEPTH = 8
+#: A branch named as frame that has so many times the text outside it holds the article, even without a tag that says so.
+MOST_TEXT = 10
+#: Parts of a page: text outside branches named as frame, and text that is never read. The branches named as frame count from 1.
+OUTSIDE, UNREAD = 0, -1
+
+
+class Part:
+    """What a page holds in one branch named as frame, or outside them all."""
+
+    def __init__(self, parent: int, in_article: bool) -> None:
+        self.parent, self.in_article = parent, in_article
+        self.own = self.all = 0  # characters without and with the parts inside
+        self.article_text = False
+        self.tags: set[str] = set()  # outermost tags of an article
 
 
 class PageParser(HTMLParser):
-    """Collects the blocks of a page outside its frame, each with the branch it lies in."""
+    """Collects the blocks of a page in the parts ``read``, each with the branch it lies in."""
 
-    def __init__(self) -> None:
+    def __init__(self, read: frozenset[int] = frozenset((OUTSIDE,))) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, name of the branch, whether it is frame
+        self.read = read
+        self.parts = [Part(UNREAD, False)]
+        self.open: list[tuple[str, str, int]] = []  # tag, name of the branch, part of the page
         self.text: list[str] = []
         self.blocks: list[tuple[str, str]] = []
         self.inside_main = 0
@@ -83,14 +101,23 @@ class PageParser(HTMLParser):
                 break
         if tag not in INLINE_TAGS:
             self.flush()
-        known, words = dict(attrs), []
+        known, names = dict(attrs), []
         if not known.keys().isdisjoint(("class", "id", "role")):
             named = " ".join(known.get(k) or "" for k in ("class", "id", "role"))
-            words = re.findall(r"[a-z]+|[0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())
-        frame = bool(self.open and self.open[-1][2]) or tag in FRAME_TAGS or "hidden" in known or (tag == "header" and not self.inside_main)
-        frame = frame or (tag not in ("html", "body", "main") and not FRAME_WORDS.isdisjoint(words))
-        self.inside_main += tag in MAIN_TAGS
-        self.open.append((tag, ".".join([tag, *sorted(set(words))[:4]]), frame))
+            names = [_words(x) for x in named.split()]
+        part = self.open[-1][2] if self.open else OUTSIDE
+        if tag in FRAME_TAGS or "hidden" in known or (tag == "header" and not self.inside_main):
+            part = UNREAD
+        elif part != UNREAD and tag not in ("html", "body", "main") and any(x and FRAME_WORDS.issuperset(x) for x in names):
+            self.parts.append(Part(part, self.inside_main > 0))
+            part = len(self.parts) - 1
+        if tag in MAIN_TAGS:
+            if part != UNREAD and not self.inside_main:
+                self.parts[part].tags.add(tag)
+            self.inside_main += 1
+        # Words that hint at frame come first, so that the name keeps them.
+        words = sorted({w for x in names for w in x}, key=lambda w: (w not in FRAME_WORDS, w))
+        self.open.append((tag, ".".join([tag, *words[:4]]), part))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Only void tags may close themselves; on others the slash means nothing.
@@ -106,21 +133,62 @@ class PageParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        at = self.open[-1][2] if self.open else OUTSIDE
+        if at in self.read:
             self.text.append(data)
+        if at != UNREAD and (size := len(data.strip())):
+            part = self.parts[at]
+            part.own += size
+            part.article_text = part.article_text or (self.inside_main > 0 and any(tag == "article" for tag, _, _ in self.open))
+
+
+def _words(name: str) -> list[str]:
+    return re.findall(r"[a-z]+|[0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+
+
+def _article_parts(parts: list[Part]) -> frozenset[int]:
+    """The parts to read: the text outside, and branches named as frame around the page's article."""
+    inside: dict[int, list[int]] = {}
+    for i in range(len(parts) - 1, 0, -1):
+        part, parent = parts[i], parts[parts[i].parent]
+        part.all += part.own
+        parent.all += part.all
+        parent.tags |= part.tags
+        inside.setdefault(part.parent, []).append(i)
+    at, read, outside, article_text = OUTSIDE, [OUTSIDE], parts[OUTSIDE].own, parts[OUTSIDE].article_text
+    while at in inside:
+        at = max(inside[at], key=lambda i: ("main" in parts[i].tags, parts[i].all))
+        part = parts[at]
+        if "main" not in part.tags:
+            # Beside an article with text stand comments and the like, however long.
+            elsewhere = article_text and not part.in_article
+            if elsewhere or part.all <= outside * (1 if part.tags else MOST_TEXT):
+                break
+        read.append(at)
+        outside += part.own
+        article_text = article_text or part.article_text
+    return frozenset(read)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """The blocks of text outside the frame, in page order, with their branches."""
-    parser = PageParser()
-    parser.feed(html or "")
+def _parsed(html: str, read: frozenset[int]) -> PageParser:
+    parser = PageParser(read)
+    parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.blocks
+    return parser
+
+
+def page_blocks(html: str | None) -> list[tuple[str, str]]:
+    """The blocks of text outside the frame, in page order, with their branches."""
+    parser = _parsed(html or "", frozenset((OUTSIDE,)))
+    read = _article_parts(parser.parts)
+    return parser.blocks if read == parser.read else _parsed(html or "", read).blocks
 
 
 def _is_article(branch: str) -> bool:
-    return any(part.split(".")[0] in MAIN_TAGS for part in branch.split("/")[-2:])
+    """Whether a branch is an article or main part, or right in one without a name that hints at frame."""
+    *above, last = [part.split(".") for part in branch.split("/")[-2:]]
+    return last[0] in MAIN_TAGS or (any(part[0] in MAIN_TAGS for part in above) and FRAME_WORDS.isdisjoint(last[1:]))
 
 
 def main_text(html: str | None, frame: set[str]) -> str:

@@ -148,6 +148,28 @@ def test_page_text(spark):
     assert got == {i: f"Text {i} & more Two" for i in range(8)} | {8: "", 9: "Only"}
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div class='layout has-sidebar'><p>Story</p><div class=sidebar>Links</div></div>", "Story"),
+        ("<article class='post no-comments'><p>Story</article>", "Story"),
+        ("<h1>Title</h1><div id='search-results'><p>Story</div>", "Title Story"),
+        ("<p>Top</p><div class=widget><article><p>Story</p><div class=comments>Reader</div></article></div>", "Top Story"),
+        ("<p>Top</p><div class=widget><div id=content class=search><p>" + "Story " * 20 + "</div></div>", "Top" + " Story" * 20),
+        ("<article>Story</article><div id=comments><article>" + "Reader " * 20 + "</article></div>", "Story"),
+        ("<p>Story <span class=ad>Buy</span>told</p><div class=ad>Buy more</div>", "Story told"),
+    ],
+)
+def test_frame_words_spare_the_article(html, text):
+    assert page_text.main_text(html, set()) == text
+
+
+def test_hinted_frame_inside_articles(spark):
+    pages = [(i, "http://a.example/", f"<article><p>Text {i}</p><div class=share-buttons>Share this</div></article>") for i in range(8)]
+    got = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Text {i}" for i in range(8)}
+
+
 def test_models_on_held_out_rows(spark):
     rng = random.Random(1)
     kinds = {"en": ["the", "with", "thing", "ough"], "de": ["sch", "ung", "keit", "ein"], "fr": ["eau", "ique", "les", "oux"]}
