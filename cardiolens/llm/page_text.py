@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -198,21 +199,28 @@ def main_text(html: str | None, frame: set[str]) -> str:
 
 
 def _branches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each page holds in each branch, as hashes of the content and of its build."""
+    """What each page holds in each branch, how it is built, and a hash that copies of the page share."""
     for batch in batches:
-        sites, names, contents, styles = [], [], [], []
+        sites, copies, names, contents, styles = [], [], [], [], []
         for site, html in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist(), strict=True):
             held: dict[str, list[str]] = {}
+            page = blake2b(digest_size=8)
             for branch, text in page_blocks(html):
                 held.setdefault(branch, []).append(text)
+                page.update(f"{branch}\n{text}\n".encode("utf-8", "surrogatepass"))
+            copy = int.from_bytes(page.digest(), "little", signed=True)
             for branch, texts in held.items():
                 # What stands right in an article or main part is content whatever it says.
                 if not _is_article(branch):
                     sites.append(site)
+                    copies.append(copy)
                     names.append(branch)
                     contents.append("\n".join(texts))
                     styles.append(len(texts))
-        yield pa.RecordBatch.from_arrays([pa.array(sites, pa.string()), pa.array(names, pa.string()), pa.array(contents, pa.string()), pa.array(styles, pa.int64())], names=["site", "branch", "content", "style"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sites, pa.string()), pa.array(copies, pa.int64()), pa.array(names, pa.string()), pa.array(contents, pa.string()), pa.array(styles, pa.int64())],
+            names=["site", "page", "branch", "content", "style"],
+        )
 
 
 def _entropy(total: Column, weighted: Column) -> Column:
@@ -223,11 +231,12 @@ def _entropy(total: Column, weighted: Column) -> Column:
 def frame_branches(pages: DataFrame) -> DataFrame:
     """Branches of low importance per site of ``pages`` (site, html): site, frame.
 
-    Equal contents are counted before they meet, so a site with most of all
-    pages is no burden.
+    Copies of a page count once, or an article with many copies would look like
+    frame. Equal contents are counted before they meet, so a site with most of
+    all pages is no burden.
     """
-    seen = pages.select("site", "html").mapInArrow(_branches, "site string, branch string, content string, style long").withColumn("content", F.xxhash64("content"))
-    counted = saved(seen.groupBy("site", "branch", "content", "style").count(), "style-tree")
+    seen = pages.select("site", "html").mapInArrow(_branches, "site string, page long, branch string, content string, style long").withColumn("content", F.xxhash64("content"))
+    counted = saved(seen.distinct().groupBy("site", "branch", "content", "style").count(), "style-tree")
 
     def importance(what: str) -> DataFrame:
         each = counted.groupBy("site", "branch", what).agg(F.sum("count").alias("n"))

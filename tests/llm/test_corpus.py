@@ -170,6 +170,13 @@ def test_hinted_frame_inside_articles(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Text {i}" for i in range(8)}
 
 
+def test_copies_of_a_page_are_no_frame(spark):
+    story = "<div class=box>Same on all pages</div><div class=story><div><p>{}</div></div>"
+    pages = [(i, "http://a.example/", story.format("Copied" if i < 90 else f"Text {i}") + "<ul><li>Rare</ul>" * (i == 99)) for i in range(100)]
+    got = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "Copied" if i < 90 else f"Text {i}" + " Rare" * (i == 99) for i in range(100)}
+
+
 def test_models_on_held_out_rows(spark):
     rng = random.Random(1)
     kinds = {"en": ["the", "with", "thing", "ough"], "de": ["sch", "ung", "keit", "ein"], "fr": ["eau", "ique", "les", "oux"]}
