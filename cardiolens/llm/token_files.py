@@ -85,12 +85,13 @@ class PieceEncoder:
 
     Such a tokenizer starts a new token at every single space, so the pieces
     between them can be encoded on their own. Texts with several spaces in a
-    row, no-break spaces included, go through the tokenizer whole.
+    row, no-break spaces included, or with a token that was added to the
+    vocabulary, like ``<|endoftext|>``, go through the tokenizer whole.
     """
 
     def __init__(self, tokenizer_file: str, most: int = CACHE_PIECES) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.most = most
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -134,7 +135,8 @@ class PieceEncoder:
         """The ids of all texts in a row, each with ``end_id``, and the number of ids per text."""
         if len(self.pieces) > self.most:
             self._clear()
-        parts = [x.split(" ") if self.splits and "  " not in x and "\u00a0 " not in x else [x] for x in texts]
+        whole = ["  ", "\u00a0 ", *self.added]
+        parts = [x.split(" ") if self.splits and not any(w in x for w in whole) else [x] for x in texts]
         heads = self._ids([x[0] for x in parts])
         codes = [np.fromiter(map(self.pieces.__getitem__, x[1:]), np.int64, len(x) - 1) for x in parts]
         self._learn()

@@ -28,7 +28,7 @@ def texts():
                 copy[rng.randrange(len(copy))] = word()
             out.append(" ".join(copy))
         out.append(" ".join([word() for _ in range(30)] + b[:25]))
-    return [*out, None, "", " \n ", "one", "one", "a b c", "A b C", "x" * 50_000, "no-break  space  twice"]
+    return [*out, None, "", " \n ", "one", "one", "a b c", "A b C", "x" * 50_000, "no-break  space  twice", "x <|endoftext|> y", "x<|endoftext|>y z"]
 
 
 @pytest.fixture(scope="module")
