@@ -5,7 +5,7 @@ that it keeps, with all their columns. The last one writes token files and
 returns where each document lies in them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.decontamination import benchmark_hits
@@ -21,10 +21,20 @@ TOXIC = 0.5
 BROADCAST_ROWS = 4_000_000
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """What tells rows apart that share a doc_id or have none: a hash of doc_id and text."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with the row's key for its doc_id."""
+    return docs.select(_row_key(docs).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the ids in ``rejected``. Rows without id are kept."""
-    ids = saved(rejected.select(F.col("doc_id").alias("rejected_id")).where("rejected_id IS NOT NULL").distinct(), name)
-    return docs.join(small_side(ids, BROADCAST_ROWS), docs["doc_id"] == F.col("rejected_id"), "left_anti")
+    """``docs`` without the rows whose keys stand in ``rejected`` as doc_id."""
+    keys = saved(rejected.select(F.col("doc_id").alias("rejected_key")).distinct(), name)
+    return docs.join(small_side(keys, BROADCAST_ROWS), _row_key(docs) == F.col("rejected_key"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,21 +44,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = saved(similar_documents(docs), "near-copy-groups")
-    kept = _without(docs, groups.where("doc_id != component_id"), "near-copies")
+    """One document of each group of near copies: the one with the smallest id, or any if none has an id."""
+    groups = saved(similar_documents(_keyed(docs)).select("doc_id", "component_id"), "near-copy-groups")
+    ids = docs.select(_row_key(docs).alias("doc_id"), F.col("doc_id").alias("id"))
+    # A group of one row keeps it, so only the others need their ids.
+    several = saved(groups.groupBy("component_id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("component_id"), "near-copy-several")
+    members = saved(groups.join(small_side(several, BROADCAST_ROWS), "component_id", "left_semi").distinct(), "near-copy-members")
+    first = members.join(ids, "doc_id").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first")).select("first.doc_id")
+    kept = _without(docs, members.join(first, "doc_id", "left_anti"), "near-copies")
     repeated = groups.groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
     # Of rows that repeat both id and text one stays.
-    ids = repeated.select(F.col("doc_id").alias("repeated_id"))
-    same = kept["doc_id"].eqNullSafe(F.col("repeated_id"))
-    return kept.join(ids, same, "left_anti").union(kept.join(ids, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    keys = repeated.select(F.col("doc_id").alias("repeated_key"))
+    same = _row_key(kept) == F.col("repeated_key")
+    return kept.join(keys, same, "left_anti").union(kept.join(keys, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hits = benchmark_hits(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return _without(docs, hits.where(F.size("hits") > 0), "contaminated")
 
 

@@ -208,3 +208,14 @@ def test_pipeline_stages_keep_columns(spark, sf001):
     kept = corpus_pipeline.drop_near_copies(spark, given, sf001)
     assert kept.columns == given.columns
     assert kept.count() == len({r.component_id for r in shingle_join.similar_documents(given).select("component_id").collect()})
+
+
+def test_pipeline_decides_per_row(spark, tmp_path):
+    story, other, leaked = (" ".join(f"{x}{i}" for i in range(60)) for x in ("story", "other", "leaked"))
+    rows = [(3, story), (7, story + " end"), (7, other), (None, story + " fin"), (None, "alone"), (None, leaked), (8, leaked + " end"), (8, "clean"), (9, "twice"), (9, "twice")]
+    given = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, given, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, story), (7, other), (None, "alone"), (8, leaked + " end"), (8, "clean"), (9, "twice")], key=str)
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_passages(spark, given, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([r for r in rows if leaked not in r[1]], key=str)
