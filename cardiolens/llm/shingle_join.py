@@ -14,7 +14,8 @@ picks one of its sets by chance, and every other set is compared with those
 that were picked most often for it: these share most with it. That joins
 large groups of near copies with a few comparisons per document. Then all
 candidates that are still in different groups are compared; where many sets
-share a signature, tasks do so chunk by chunk and only report close pairs.
+share a signature, tasks do so chunk by chunk and only report close pairs,
+each under the first signature that both sets have.
 Identical sets count as one throughout.
 """
 
@@ -42,6 +43,8 @@ BAND = 2
 ROUNDS, PICKS = 3, 12
 #: Sets with one signature that are paired up by a join, and sets in a chunk of larger groups.
 JOINED, CHUNK = 32, 2_000
+#: Signatures that a set of such a group knows of itself, to report a pair once.
+KNOWN_SIGNS = 64
 #: Rows of (id, hash) that may be broadcast: 64 MB.
 BROADCAST_ROWS = 4_000_000
 
@@ -255,13 +258,24 @@ def _joined_pairs(still: DataFrame) -> DataFrame:
     return one.join(other, (F.col("one.sign") == F.col("other.sign")) & fits).select(F.col("one.set").alias("a"), F.col("other.set").alias("b"))
 
 
-def _close_pairs(outlines: DataFrame, still: DataFrame) -> DataFrame:
-    """Pairs of different groups with one signature whose outlines are close, found chunk by chunk."""
-    outlined = still.select("sign", "set", "group", "size").join(outlines.select("set", F.col("content").alias("outline")), "set")
+def _close_pairs(outlines: DataFrame, still: DataFrame, chunk: int) -> DataFrame:
+    """Pairs of different groups with one signature whose outlines are close, found chunk by chunk.
+
+    Close sets share many signatures, and would be reported under each. So
+    every set carries its smallest ones, and a pair is left to the smallest
+    that is seen to be common.
+    """
+    signs = still.groupBy("set").agg(F.slice(F.array_sort(F.collect_set("sign")), 1, KNOWN_SIGNS).alias("signs"))
+    outlined = still.select("sign", "set", "group", "size").join(outlines.select("set", F.col("content").alias("outline")), "set").join(signs, "set")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("size")
         name, group, size, own = (table[c].to_numpy() for c in ("set", "group", "size", "own"))
+        sign = table["sign"][0].as_py()
+        smaller = [x[x < sign] for x in map(np.array, table["signs"].to_pylist())]
+        known = np.full((len(name), max(map(len, smaller))), -1)
+        for row, x in zip(known, smaller, strict=True):
+            row[: len(x)] = x
         within = table["low"][0] == table["high"][0]
         lines = [np.frombuffer(x.as_buffer(), np.uint8) for x in table["outline"]]
         width = min(map(len, lines))
@@ -272,14 +286,15 @@ def _close_pairs(outlines: DataFrame, still: DataFrame) -> DataFrame:
             near = slice(i + 1, last[i])
             differ = np.bitwise_count(lines[near] ^ lines[i]).sum(axis=1, dtype=np.int64)
             fits = np.flatnonzero((differ <= most_different(size[near] + size[i])) & (group[near] != group[i]) & (within | (own[near] != own[i]))) + i + 1
+            fits = fits[~np.isin(known[fits], smaller[i]).any(axis=1)]
             a.append(np.minimum(name[fits], name[i]))
             b.append(np.maximum(name[fits], name[i]))
         return pa.table({"a": np.concatenate([*a, np.zeros(0, np.int64)]), "b": np.concatenate([*b, np.zeros(0, np.int64)])})
 
-    return meeting_chunks(outlined, ["sign"], "set", CHUNK).groupBy("sign", "low", "high").applyInArrow(compare, "a long, b long")
+    return meeting_chunks(outlined, ["sign"], "set", chunk).groupBy("sign", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, joined: int = JOINED, chunk: int = CHUNK, rounds: int = ROUNDS) -> DataFrame:
     """Groups of ``docs`` (doc_id, text) that similar shingles connect.
 
     Returns for each row doc_id, n_shingles (distinct shingles of the whole
@@ -287,6 +302,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     without words, null ones included, link with nothing. Rows with equal
     text link with each other, also under the same doc_id; a null doc_id is
     never the smallest unless all are null. Other columns are ignored.
+
+    ``joined``, ``chunk`` and ``rounds`` only change how pairs are found, not which.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     sets = saved(rows.mapInArrow(_sized, "doc_id long, n_shingles long, set long"), "shingle-sizes")
@@ -297,7 +314,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = saved(shared.join(sets.groupBy("set").agg(F.max("n_shingles").alias("size")), "set"), "shingle-candidates")
 
     links, still = None, shared.withColumn("group", F.col("set"))
-    for number in range(ROUNDS):
+    for number in range(rounds):
         picked = still.groupBy("sign").agg(F.min_by(F.struct(F.col("set").alias("b"), F.col("group").alias("other")), F.xxhash64("sign", "set", F.lit(number))).alias("pick"))
         tried = still.join(picked, "sign").where("group != pick.other").groupBy(F.col("set").alias("a"), F.col("pick.b").alias("b")).count()
         best = tried.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))).where(F.col("place") <= PICKS)
@@ -306,7 +323,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         # Groups only grow, so a signature inside one group stays there.
         still = _between_groups(still, components(links))
 
-    rest = saved(_joined_pairs(still.where(F.col("many") <= JOINED)).union(_close_pairs(outlines, still.where(F.col("many") > JOINED))).distinct(), "shingle-rest")
+    rest = saved(_joined_pairs(still.where(F.col("many") <= joined)).union(_close_pairs(outlines, still.where(F.col("many") > joined), chunk)).distinct(), "shingle-rest")
     more = _verified(rows, readers, outlines, rest)
 
     group = components(links.union(more))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from cardiolens.session import run_dir
 
 
+#: Rows that a task gathers before it writes them; small, since tables here hold long texts.
+ROW_GROUP_BYTES = 32 << 20
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
@@ -15,7 +19,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     several later steps read a result that is computed once.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -86,7 +86,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, texts: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, texts: str = "text", most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows with about ``most_bytes`` of text, so that long texts don't add up; at least one run."""
     sizes = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     run = np.cumsum(sizes) // most_bytes

@@ -60,6 +60,25 @@ def test_similar_documents(docs, texts):
     assert {tuple(r) for r in shingle_join.similar_documents(docs).collect()} == expected
 
 
+def test_large_groups_of_near_copies(spark):
+    """One text in many versions, around the limit of similarity; small chunks and a single round take the way of large groups."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    versions = []
+    for _ in range(70):
+        copy = list(base)
+        for at in rng.sample(range(60), rng.choice([1, 1, 2, 3])):
+            copy[at] = f"x{rng.randrange(500)}"
+        versions.append(copy)
+    sets = [{tuple(v[i : i + 5]) for i in range(56)} for v in versions]
+    links = [(a, b) for a in range(70) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    rows = spark.createDataFrame([(i, " ".join(v)) for i, v in enumerate(versions)], "doc_id long, text string")
+    expected = dict(enumerate(reachable(70, links)))
+    assert 1 < len(set(expected.values())) < 70
+    found = shingle_join.similar_documents(rows, joined=2, chunk=9, rounds=1)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_repeated_passages(docs, texts):
     seen, expected = set(), set()
     for i, t in enumerate(texts):
