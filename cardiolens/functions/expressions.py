@@ -42,8 +42,11 @@ def units_sql(col: str) -> str:
 
 def half_up_mean_sql(col: str, digits: int) -> str:
     """Aggregate: mean of the non-null values, rounded half up on the exact mean."""
-    u = f"SUM({units_sql(col)})"
-    n = f"COUNT({units_sql(col)})"
+    return half_up_units_sql(f"SUM({units_sql(col)})", f"COUNT({units_sql(col)})", digits)
+
+
+def half_up_units_sql(u: str, n: str, digits: int) -> str:
+    """``u / n`` rounded half up, for a sum ``u`` in units of 1e-8 and a count ``n``; NULL if there is nothing."""
     scale = 10**digits
     return (
         f"CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) ELSE "

@@ -32,14 +32,12 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]
     """Exact median of each column over its non-null, non-NaN values.
 
     The median is the middle value, or the mean of the two middle values for
-    an even count; NULL for a column without values.  All columns are
-    computed in one aggregation pass.  ``percentile`` keeps a value -> count
-    map per partial aggregate, so memory grows with the number of *distinct*
-    values, which is small for clinical measurements and codes.
+    an even count; NULL for a column without values.  ``df`` is read a few
+    times (see :mod:`.quantiles`), so it should be a stored table.
     """
-    clean = nan_to_null(df.select(*cols))
-    row = clean.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).collect()[0]
-    return {c: row[c] for c in cols}
+    from .quantiles import exact_quantiles
+
+    return {c: values[0] for c, values in exact_quantiles(df, cols, [0.5]).items()}
 
 
 def impute(df: DataFrame, values: dict[str, float | int | None]) -> DataFrame:

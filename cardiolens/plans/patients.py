@@ -139,7 +139,7 @@ def patient_table(spark: SparkSession, folder: str) -> DataFrame:
 def verify_clean_export(spark: SparkSession, folder: str, export_dir: str | None = None) -> DataFrame:
     """Write the clean table as CSV, re-read the written files and count missing values."""
     export_dir = export_dir or run_dir(spark, "clean_export")
-    write_csv(clean_table(spark, folder), f"{export_dir}/clean")
+    write_csv(clean_patients(materialized_current(spark, folder)), f"{export_dir}/clean")
     return verify_export(spark, f"{export_dir}/clean")
 
 
@@ -215,8 +215,7 @@ def clean_patient_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median of each clinical column and the label over current records."""
-    current = current_records(exam_records(spark, folder))
-    medians = exact_medians(current, CLINICAL)
+    medians = exact_medians(materialized_current(spark, folder), CLINICAL)
     return spark.createDataFrame([(c, medians[c]) for c in CLINICAL], "column_name string, median double")
 
 
