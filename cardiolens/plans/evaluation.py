@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics as M
+from ..schema import VERSION_ORDER
 from ..sources.tables import read_table
-from .patients import current_records, exam_records
+from .patients import CURRENT_EXAM_RECORDS_SQL, current_records, exam_records
 
 RUN = ["model_run"]
 
@@ -57,6 +58,41 @@ def accuracy_against_current_labels(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def compare_model_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two runs the exams that both scored, by which of them matches the current diagnosis.
+
+    Each exam gathers its runs once, and exams with the same runs and results
+    are counted together. Pairs of runs come from those few patterns, so the
+    predictions are never joined to themselves.
+    """
+    exams = exam_records(spark, folder).select("record_id", *VERSION_ORDER, "num")
+    truth = current_records(exams).where(F.col("num").isNotNull()).select("record_id", "num")
+    scores = read_table(spark, folder, "model_predictions").select("model_run", "record_id", "prediction").dropDuplicates(["model_run", "record_id"])
+    judged = scores.join(truth, "record_id").select("record_id", F.struct(F.col("model_run").alias("run"), (F.col("prediction") == F.col("num")).alias("right")).alias("score"))
+    patterns = judged.groupBy("record_id").agg(F.array_sort(F.collect_list("score")).alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    pairs = patterns.select("n", F.explode("a").alias("a"), F.col("a").alias("others")).select("n", "a", F.explode("others").alias("b")).where("a.run < b.run")
+    both = lambda a, b: F.coalesce(F.sum(F.when((F.col("a.right") == a) & (F.col("b.right") == b), F.col("n"))), F.lit(0)).cast("long")
+    return pairs.groupBy(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b")).agg(
+        F.sum("n").alias("shared"),
+        both(True, True).alias("both_right"),
+        both(True, False).alias("only_a_right"),
+        both(False, True).alias("only_b_right"),
+        both(False, False).alias("both_wrong"),
+    )
+
+
+COMPARE_MODEL_RUNS_SQL = f"""
+WITH cur AS ({CURRENT_EXAM_RECORDS_SQL}),
+scored AS (
+  SELECT DISTINCT p.model_run, p.record_id, p.prediction = c.num AS hit
+  FROM model_predictions p JOIN cur c USING (record_id) WHERE c.num IS NOT NULL)
+SELECT a.model_run AS run_a, b.model_run AS run_b, COUNT(*) AS shared,
+       COUNT(*) FILTER (a.hit AND b.hit) AS both_right, COUNT(*) FILTER (a.hit AND NOT b.hit) AS only_a_right,
+       COUNT(*) FILTER (b.hit AND NOT a.hit) AS only_b_right, COUNT(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong
+FROM scored a JOIN scored b ON a.record_id = b.record_id AND a.model_run < b.model_run GROUP BY ALL
+"""
+
+
 def accuracy_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of each run per collecting site of the scored exams.
 

@@ -37,9 +37,7 @@ def value_changes(exams: DataFrame) -> DataFrame:
     gains = [F.struct(F.lit(c).alias("column_name"), F.col(f"now.{c}").alias("value"), F.lit(1).alias("change")) for c in MEASURED]
     losses = [F.struct(F.lit(c).alias("column_name"), F.col(f"before.{c}").alias("value"), F.lit(-1).alias("change")) for c in MEASURED]
     changes = F.when(F.col("before").isNull(), F.array(*gains)).otherwise(F.array(*gains, *losses))
-    each = both.select("month", F.explode(changes).alias("of")).groupBy("month", "of.column_name", "of.value").agg(F.sum("of.change").alias("change"))
-    # A month in which nothing changes is still a month with deliveries.
-    return each
+    return both.select("month", F.explode(changes).alias("of")).groupBy("month", "of.column_name", "of.value").agg(F.sum("of.change").alias("change"))
 
 
 def standing_counts(changes: DataFrame, months: DataFrame) -> DataFrame:

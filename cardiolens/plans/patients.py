@@ -56,7 +56,7 @@ def clean_patients(current: DataFrame, medians: dict[str, float | None] | None =
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """The clean patient table computed from ``exam_records`` in ``folder``."""
-    return clean_patients(current_records(exam_records(spark, folder)))
+    return clean_patients(materialized_current(spark, folder))
 
 
 def materialized_current(spark: SparkSession, folder: str, scratch: str | None = None) -> DataFrame:
@@ -83,10 +83,10 @@ def current_exam_records_job(spark: SparkSession, folder: str, target: str | Non
     return read_snapshot(spark, target)
 
 
-def save_clean_table(spark: SparkSession, folder: str, clean: DataFrame) -> str:
+def save_clean_table(spark: SparkSession, folder: str, clean: DataFrame, built_from: str) -> str:
     """Save the clean table as ``patients_clean`` in the folder's database; returns its name."""
     db = catalog.database_for(spark, folder)
-    catalog.save_table(clean, db, CLEAN_TABLE)
+    catalog.save_table(clean, db, CLEAN_TABLE, built_from)
     return f"`{db}`.`{CLEAN_TABLE}`"
 
 
@@ -103,10 +103,11 @@ def clean_patient_table_job(spark: SparkSession, folder: str, export_dir: str |
     instead of repeating the de-duplication shuffle.
     """
     export_dir = export_dir or run_dir(spark, "patients_export")
+    built_from = catalog.input_fingerprint(spark, exam_records(spark, folder))
     current = nan_to_null(materialized_current(spark, folder, f"{export_dir}/current"), CLINICAL)
     medians = clinical_medians(current)
 
-    name = save_clean_table(spark, folder, clean_patients(current, medians))
+    name = save_clean_table(spark, folder, clean_patients(current, medians), built_from)
     clean = spark.table(name)
 
     write_csv(current.select(*CLEAN_COLUMNS), f"{export_dir}/original")
@@ -125,7 +126,7 @@ def clean_patient_table_job(spark: SparkSession, folder: str, export_dir: str |
 def ensure_patient_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build and save ``patients_clean`` only when the catalog lacks it, then serve it."""
     db = catalog.database_for(spark, folder)
-    catalog.ensure_table(spark, db, CLEAN_TABLE, lambda: clean_patients(materialized_current(spark, folder)))
+    catalog.ensure_table(spark, db, CLEAN_TABLE, lambda: clean_table(spark, folder), exam_records(spark, folder))
     return spark.table(f"`{db}`.`{CLEAN_TABLE}`")
 
 
@@ -139,7 +140,7 @@ def patient_table(spark: SparkSession, folder: str) -> DataFrame:
 def verify_clean_export(spark: SparkSession, folder: str, export_dir: str | None = None) -> DataFrame:
     """Write the clean table as CSV, re-read the written files and count missing values."""
     export_dir = export_dir or run_dir(spark, "clean_export")
-    write_csv(clean_patients(materialized_current(spark, folder)), f"{export_dir}/clean")
+    write_csv(clean_table(spark, folder), f"{export_dir}/clean")
     return verify_export(spark, f"{export_dir}/clean")
 
 

@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import shared_dir
+from ..session import run_dir, shared_dir
 
 
 def database_for(spark: SparkSession, source: str, prefix: str = "cardiolens") -> str:
@@ -36,23 +36,36 @@ def list_tables(spark: SparkSession, database: str, pattern: str = "*") -> list[
     return [r["tableName"] for r in rows]
 
 
-def save_table(df: DataFrame, database: str, table: str) -> None:
-    """Create or replace a managed Parquet table."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{table}`")
+#: Table property that tells which input files a saved table was built from.
+INPUT_PROPERTY = "cardiolens.input"
+
+
+def save_table(df: DataFrame, database: str, table: str, built_from: str | None = None) -> None:
+    """Create or replace a Parquet table.
+
+    Every version goes to a folder of its own, and the table is then pointed
+    to it. So results that were read from an earlier version stay readable,
+    and a failed write leaves the table as it was. Earlier versions stay in
+    storage. ``built_from`` is the input's fingerprint, for ``refresh_table``.
+    """
+    spark, name = df.sparkSession, f"`{database}`.`{table}`"
+    path = run_dir(spark, f"tables/{table}")
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    if built_from:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{INPUT_PROPERTY}' = '{built_from}')")
 
 
-def ensure_table(spark: SparkSession, database: str, table: str, build) -> bool:
-    """Save ``build()`` as the table only when it is missing; True when it was written."""
+def ensure_table(spark: SparkSession, database: str, table: str, build, source: DataFrame | None = None) -> bool:
+    """Save ``build()``, made from ``source``, as the table only when it is missing; True when it was written."""
     if table_exists(spark, database, table):
         return False
-    save_table(build(), database, table)
+    built_from = None if source is None else input_fingerprint(spark, source)
+    save_table(build(), database, table, built_from)
     return True
 
 
-#: Table property that tells which input files a saved table was built from.
-INPUT_PROPERTY = "cardiolens.input"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any store that Spark can read."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -77,8 +90,7 @@ def refresh_table(spark: SparkSession, database: str, table: str, source: DataFr
         known = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
         if known.get(INPUT_PROPERTY) == now:
             return
-    save_table(build(), database, table)
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{INPUT_PROPERTY}' = '{now}')")
+    save_table(build(), database, table, now)
 
 
 def publish_view(spark: SparkSession, database: str, view: str, select_sql: str) -> None:

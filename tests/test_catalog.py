@@ -28,3 +28,18 @@ def test_ensure_writes_once_and_views_match_reports(spark):
     text = spark.sql(f"SHOW CREATE TABLE `{db}`.`vw_riesgo_por_sexo`").first()[0]
     assert "patients_clean" in text
     assert location
+
+
+def test_results_stay_readable_after_reports_and_deliveries(spark, tmp_path):
+    folder = str(tmp_path)
+    exams = spark.read.parquet(data_dir("sf0.001") + "/exam_records.parquet")
+    exams.where("record_id % 2 = 0").write.parquet(folder + "/exam_records.parquet")
+    built = patients.clean_patient_table(spark, folder)
+    ensured = patients.ensure_patient_table(spark, folder)
+    before = reports.view_kpis(spark, folder).first()
+    location = lambda: spark.sql(f"DESCRIBE TABLE EXTENDED `{catalog.database_for(spark, folder)}`.`patients_clean`").where("col_name = 'Location'").first()[1]
+    first_location = location()
+    assert reports.view_kpis(spark, folder).first() == before and location() == first_location  # no report rebuilt it
+    exams.where("record_id % 2 = 1").write.mode("append").parquet(folder + "/exam_records.parquet")
+    assert reports.view_kpis(spark, folder).first().total_pacientes > before.total_pacientes
+    assert built.count() == ensured.count() == before.total_pacientes
