@@ -10,16 +10,26 @@ from cardiolens.session import run_dir
 
 #: Rows that a task gathers before it writes them; small, since tables here hold long texts.
 ROW_GROUP_BYTES = 32 << 20
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage with files that outlive any executor, and lets
-    several later steps read a result that is computed once.
+    several later steps read a result that is computed once. With
+    ``batch_rows``, Python functions in ``df`` get batches of at most so many
+    rows; whole texts in Spark's usual batches would fill much memory outside
+    the heap.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    conf, path = df.sparkSession.conf, run_dir(df.sparkSession, name)
+    usual = conf.get(BATCH_ROWS)
+    if batch_rows:
+        conf.set(BATCH_ROWS, str(batch_rows))
+    try:
+        df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    finally:
+        conf.set(BATCH_ROWS, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

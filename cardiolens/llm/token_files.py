@@ -33,7 +33,7 @@ from cardiolens.llm.storage import saved
 #: Ids in a shard, about; a longer document gets a shard of its own.
 SHARD_TOKENS = 4_000_000
 #: Pieces of text whose ids a task remembers.
-CACHE_PIECES = 1_500_000
+CACHE_PIECES = 500_000
 END_ID = 2
 #: How byte-level vocabularies write a space.
 SPACE, NO_BREAK_SPACE = "\u0120", "\u00c2\u0142"
@@ -225,7 +225,7 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 def write_and_index(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Write ``docs`` as token files and return the index read back from them."""
-    return read_index(saved(token_shards(docs, tokenizer_file or tokenizer_path()), "token-files"))
+    return read_index(saved(token_shards(docs, tokenizer_file or tokenizer_path()), "token-files", batch_rows=512))
 
 
 def write_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
