@@ -38,6 +38,7 @@ CASES = [
     (sites.corrected_value_audit, sites.CORRECTED_VALUE_AUDIT_SQL),
     (evaluation.accuracy, evaluation.ACCURACY_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
+    (evaluation.compare_model_runs, evaluation.COMPARE_MODEL_RUNS_SQL),
     (dashboard.dashboard_counters_job, dashboard.DASHBOARD_COUNTERS_SQL),
     (dashboard.dashboard_series_job, dashboard.DASHBOARD_SERIES_SQL),
     (dashboard.dashboard_distribution_job, dashboard.DASHBOARD_DISTRIBUTION_SQL),
