@@ -1,14 +1,16 @@
 """The main text of web pages, with a style tree for each site.
 
 A page is a tree of tags. Laid over each other, the pages of one site form a
-style tree: a branch that says the same on every page, under the same tags,
-is part of the site's frame; one that differs is content. The entropy of what
-a branch holds over the site's pages, and of how it is built, measures that.
-
-Some branches need no statistics: navigation, footers, forms, scripts and
-whatever a whole class, id or role calls an advert, a menu, comments and so on,
-unless it holds the page's article. A name that only contains such a word, like
-``has-sidebar``, says little, so the style tree decides.
+style tree. The entropy of what a branch holds over the site's pages, and of
+how it is built, measures its importance: a branch that says the same on every
+page is part of the site's frame; one that differs is content.
+
+Names are a hint. Menus and adverts change from page to page, but are built
+alike everywhere and hold little of the text. So a branch that its tag, class,
+id or role calls a menu, a footer, an advert and so on only counts as content
+if it is built differently on each page and holds much of the site's text, or
+if it holds the page's article. Forms, scripts and reader comments always go:
+comments are as varied as articles, so no statistics tell them apart.
 """
 
 from __future__ import annotations
@@ -17,20 +19,29 @@ import re
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.storage import saved
 
-#: Branches that never hold main text.
-FRAME_TAGS = frozenset("head title script style noscript template nav footer aside form button select option textarea input iframe object svg canvas dialog menu".split())
-#: The same by their class, id or role, if it consists of such words.
-FRAME_WORDS = frozenset(
+#: Branches that are never read.
+UNREAD_TAGS = frozenset("head title script style noscript template form button select option textarea input iframe object svg canvas dialog".split())
+#: Tags that hint at frame, as does a header outside the article.
+FRAME_TAGS = frozenset("nav footer aside menu".split())
+#: Names of reader comments.
+COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+#: Classes, ids and roles that hint at frame hold one of these words, and nothing else but words of place or shape.
+FRAME_WORDS = COMMENT_WORDS | frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead "
     "cookie cookies consent gdpr notice notices notification popup modal overlay newsletter subscribe signup login share sharing social related recommended "
-    "comment comments disqus replies respond pagination pager search toolbar widget widgets contentinfo complementary dialog".split()
+    "pagination pager search toolbar widget widgets contentinfo complementary dialog".split()
+)
+PLACE_WORDS = frozenset(
+    "site page post article entry user users reader readers main primary secondary global left right top bottom upper lower slot box area section container wrapper wrap "
+    "block bar inner outer list item items unit group holder panel zone thread links buttons".split()
 )
 #: Tags that hold the article; a header inside is part of it.
 MAIN_TAGS = frozenset(("article", "main"))
@@ -41,122 +52,160 @@ INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 
-#: A branch belongs to the frame if its importance is below this on at least so many pages.
-LOW_IMPORTANCE, LEAST_PAGES = 0.3, 5
-#: Branches below this depth count as part of the one above.
-DEPTH = 8
+#: A branch below this importance, from 0 to 1, belongs to the frame.
+LOW_IMPORTANCE = 0.3
+#: What a branch's name suggests weighs as much as so many pages.
+NAME_WEIGHT = 2
 #: A branch named as frame that has so many times the text outside it holds the article, even without a tag that says so.
 MOST_TEXT = 10
-#: Parts of a page: text outside branches named as frame, and text that is never read. The branches named as frame count from 1.
+#: Parts of a page: text outside branches that hint at frame, and text that is never read. The branches that hint at frame count from 1.
 OUTSIDE, UNREAD = 0, -1
 
 
 class Part:
-    """What a page holds in one branch named as frame, or outside them all."""
+    """What a page holds in one branch that hints at frame, or outside them all."""
 
-    def __init__(self, parent: int, in_article: bool) -> None:
-        self.parent, self.in_article = parent, in_article
+    def __init__(self, parent: int, in_article: bool, name: str = "", by_tag: bool = False, comments: bool = False) -> None:
+        self.parent, self.in_article, self.by_tag, self.comments = parent, in_article, by_tag, comments
+        self.branch = _branch(0, name)
         self.own = self.all = 0  # characters without and with the parts inside
         self.article_text = False
         self.tags: set[str] = set()  # outermost tags of an article
+        self.style: list[str] = []  # all tags in page order
+
+
+class Open(NamedTuple):
+    """An open tag, and what it means for the text in it."""
+
+    tag: str
+    branch: int
+    part: int
+    in_article: bool
+    content: bool  # an article or main part, or right in one without a name that hints at frame
+
+
+class Block(NamedTuple):
+    """A stretch of text between two tags that aren't inline, in pieces with the part each lies in."""
+
+    branch: int
+    content: bool
+    pieces: list[tuple[int, str]]
+
+    def text(self, kept: set[int]) -> str:
+        return " ".join("".join([text for part, text in self.pieces if part in kept]).split())
+
+
+def _branch(above: int, name: str) -> int:
+    """A number for the branch ``name`` below the branch ``above``."""
+    return int.from_bytes(blake2b(f"{above}/{name}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
 class PageParser(HTMLParser):
-    """Collects the blocks of a page in the parts ``read``, each with the branch it lies in."""
+    """Collects the blocks of a page; the time it takes grows with the page's length alone."""
 
-    def __init__(self, read: frozenset[int] = frozenset((OUTSIDE,))) -> None:
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.read = read
         self.parts = [Part(UNREAD, False)]
-        self.open: list[tuple[str, str, int]] = []  # tag, name of the branch, part of the page
-        self.text: list[str] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.open = [Open("", 0, OUTSIDE, False, False)]
+        self.levels = [0]  # where in ``open`` the tags stand that aren't inline
+        self.places: dict[str, list[int]] = {}  # where each tag stands
+        self.text: list[tuple[int, str]] = []
+        self.blocks: list[Block] = []
         self.inside_main = 0
 
-    def branch(self) -> str:
-        return "/".join([name for tag, name, _ in self.open if tag not in INLINE_TAGS and tag not in ("html", "body")][:DEPTH])
-
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((self.branch(), text))
-        self.text.clear()
+        if self.text:
+            self.blocks.append(Block(self.open[-1].branch, self.open[-1].content, self.text))
+            self.text = []
 
     def pop(self, position: int) -> None:
-        if any(tag not in INLINE_TAGS for tag, _, _ in self.open[position:]):
+        if self.levels[-1] >= position:
             self.flush()
-        self.inside_main -= sum(tag in MAIN_TAGS for tag, _, _ in self.open[position:])
-        del self.open[position:]
+        while len(self.open) > position:
+            tag = self.open.pop().tag
+            self.places[tag].pop()
+            self.inside_main -= tag in MAIN_TAGS
+            if self.levels[-1] == len(self.open):
+                self.levels.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
             if tag in ("br", "hr"):
-                self.text.append(" ")
+                self.text.append((self.open[-1].part, " "))
             return
-        for i in range(len(self.open) - 1, -1, -1):
-            was = self.open[i][0]
-            if tag in CLOSED_BY.get(was, ()) or (was == "p" and tag in ENDS_PARAGRAPH) or (was == "head" and tag == "body"):
-                self.pop(i)
-                break
-            if was not in INLINE_TAGS and was != "p":
-                break
-        if tag not in INLINE_TAGS:
-            self.flush()
+        was = self.open[self.levels[-1]].tag
+        if tag in CLOSED_BY.get(was, ()) or (was == "p" and tag in ENDS_PARAGRAPH) or (was == "head" and tag == "body"):
+            self.pop(self.levels[-1])
+        above = self.open[-1]
         known, names = dict(attrs), []
         if not known.keys().isdisjoint(("class", "id", "role")):
-            named = " ".join(known.get(k) or "" for k in ("class", "id", "role"))
-            names = [_words(x) for x in named.split()]
-        part = self.open[-1][2] if self.open else OUTSIDE
-        if tag in FRAME_TAGS or "hidden" in known or (tag == "header" and not self.inside_main):
+            names = [_words(x) for k in ("class", "id", "role") for x in (known.get(k) or "").split()]
+        hints = {w for x in names if _hints_at_frame(x) for w in x if w in FRAME_WORDS}
+        by_tag = tag in FRAME_TAGS or (tag == "header" and not self.inside_main)
+        part = above.part
+        if tag in UNREAD_TAGS or "hidden" in known:
             part = UNREAD
-        elif part != UNREAD and tag not in ("html", "body", "main") and any(x and FRAME_WORDS.issuperset(x) for x in names):
-            self.parts.append(Part(part, self.inside_main > 0))
+        elif part != UNREAD and not self.parts[part].by_tag and tag not in ("html", "body", "main") and (by_tag or hints):
+            self.parts.append(Part(part, self.inside_main > 0, ".".join([tag, *sorted(hints)]), by_tag, not hints.isdisjoint(COMMENT_WORDS)))
             part = len(self.parts) - 1
+        if tag not in INLINE_TAGS:
+            self.flush()
+        if part != UNREAD:
+            self.parts[part].style.append(tag)
         if tag in MAIN_TAGS:
             if part != UNREAD and not self.inside_main:
                 self.parts[part].tags.add(tag)
             self.inside_main += 1
-        # Words that hint at frame come first, so that the name keeps them.
-        words = sorted({w for x in names for w in x}, key=lambda w: (w not in FRAME_WORDS, w))
-        self.open.append((tag, ".".join([tag, *words[:4]]), part))
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in INLINE_TAGS:
+            self.open.append(above._replace(tag=tag, part=part))
+            return
+        self.levels.append(len(self.open))
+        words = sorted({w for x in names for w in x if not w.isdigit()})
+        branch = above.branch if tag in ("html", "body") else _branch(above.branch, ".".join([tag, *words]))
+        content = tag in MAIN_TAGS or (self.open[self.levels[-2]].tag in MAIN_TAGS and FRAME_WORDS.isdisjoint(words))
+        self.open.append(Open(tag, branch, part, above.in_article or tag == "article", content))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Only void tags may close themselves; on others the slash means nothing.
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.pop(i)
-                return
-            # A stray inline end tag doesn't reach out of its block.
-            if tag in INLINE_TAGS | {"p", "li"} and self.open[i][0] not in INLINE_TAGS:
-                return
+        places = self.places.get(tag)
+        # A stray inline end tag doesn't reach out of its block.
+        if places and (places[-1] >= self.levels[-1] or tag not in INLINE_TAGS | {"p", "li"}):
+            self.pop(places[-1])
 
     def handle_data(self, data: str) -> None:
-        at = self.open[-1][2] if self.open else OUTSIDE
-        if at in self.read:
-            self.text.append(data)
-        if at != UNREAD and (size := len(data.strip())):
-            part = self.parts[at]
-            part.own += size
-            part.article_text = part.article_text or (self.inside_main > 0 and any(tag == "article" for tag, _, _ in self.open))
+        at = self.open[-1]
+        if at.part != UNREAD:
+            self.text.append((at.part, data))
+            if size := len(data.strip()):
+                part = self.parts[at.part]
+                part.own += size
+                part.article_text = part.article_text or at.in_article
 
 
 def _words(name: str) -> list[str]:
     return re.findall(r"[a-z]+|[0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
 
 
-def _article_parts(parts: list[Part]) -> frozenset[int]:
-    """The parts to read: the text outside, and branches named as frame around the page's article."""
+def _hints_at_frame(name: list[str]) -> bool:
+    """Whether a name says frame: ``left-sidebar`` and ``ad-300`` do, ``has-sidebar`` and ``search-results`` don't."""
+    return not FRAME_WORDS.isdisjoint(name) and all(w in FRAME_WORDS or w in PLACE_WORDS or w.isdigit() for w in name)
+
+
+def _article_parts(parts: list[Part]) -> set[int]:
+    """The text outside, and the branches named as frame around the page's article."""
     inside: dict[int, list[int]] = {}
     for i in range(len(parts) - 1, 0, -1):
         part, parent = parts[i], parts[parts[i].parent]
-        part.all += part.own
-        parent.all += part.all
-        parent.tags |= part.tags
-        inside.setdefault(part.parent, []).append(i)
-    at, read, outside, article_text = OUTSIDE, [OUTSIDE], parts[OUTSIDE].own, parts[OUTSIDE].article_text
+        if not part.by_tag and (part.tags or not part.comments):
+            part.all += part.own
+            parent.all += part.all
+            parent.tags |= part.tags
+            inside.setdefault(part.parent, []).append(i)
+    at, found, outside, article_text = OUTSIDE, {OUTSIDE}, parts[OUTSIDE].own, parts[OUTSIDE].article_text
     while at in inside:
         at = max(inside[at], key=lambda i: ("main" in parts[i].tags, parts[i].all))
         part = parts[at]
@@ -165,86 +214,83 @@ def _article_parts(parts: list[Part]) -> frozenset[int]:
             elsewhere = article_text and not part.in_article
             if elsewhere or part.all <= outside * (1 if part.tags else MOST_TEXT):
                 break
-        read.append(at)
+        found.add(at)
         outside += part.own
         article_text = article_text or part.article_text
-    return frozenset(read)
+    return found
 
 
-def _parsed(html: str, read: frozenset[int]) -> PageParser:
-    parser = PageParser(read)
-    parser.feed(html)
+def _parsed(html: str | None) -> tuple[list[Block], list[Part], set[int]]:
+    """The blocks and parts of a page, and which parts hold its article."""
+    parser = PageParser()
+    parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser
-
+    return parser.blocks, parser.parts, _article_parts(parser.parts)
 
-def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """The blocks of text outside the frame, in page order, with their branches."""
-    parser = _parsed(html or "", frozenset((OUTSIDE,)))
-    read = _article_parts(parser.parts)
-    return parser.blocks if read == parser.read else _parsed(html or "", read).blocks
 
+def main_text(html: str | None, frame: set[int]) -> str:
+    """The page's text without the branches in ``frame``; if nothing were left, those that don't hint at frame stay."""
+    blocks, parts, article = _parsed(html)
+    kept = set(article)
+    for i, part in enumerate(parts):
+        if part.parent in kept and not part.comments and part.branch not in frame:
+            kept.add(i)
+    texts = [(block.content or block.branch not in frame, block.text(kept)) for block in blocks]
+    return " ".join([x for content, x in texts if x and content]) or " ".join([x for x in (block.text(article) for block in blocks) if x])
 
-def _is_article(branch: str) -> bool:
-    """Whether a branch is an article or main part, or right in one without a name that hints at frame."""
-    *above, last = [part.split(".") for part in branch.split("/")[-2:]]
-    return last[0] in MAIN_TAGS or (any(part[0] in MAIN_TAGS for part in above) and FRAME_WORDS.isdisjoint(last[1:]))
 
-
-def main_text(html: str | None, frame: set[str]) -> str:
-    """The page's text without the branches in ``frame``; if nothing were left, these stay."""
-    blocks = page_blocks(html)
-    return " ".join([text for branch, text in blocks if branch not in frame] or [text for _, text in blocks])
+SEEN = "site string, page long, branch long, hinted boolean, content long, style long, share double"
 
 
 def _branches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each page holds in each branch, how it is built, and a hash that copies of the page share."""
+    """What each page holds in each branch, how it is built, its share of the text, and a hash that copies of the page have in common."""
     for batch in batches:
-        sites, copies, names, contents, styles = [], [], [], [], []
+        rows: list[tuple] = []
         for site, html in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            held: dict[str, list[str]] = {}
-            page = blake2b(digest_size=8)
-            for branch, text in page_blocks(html):
-                held.setdefault(branch, []).append(text)
-                page.update(f"{branch}\n{text}\n".encode("utf-8", "surrogatepass"))
-            copy = int.from_bytes(page.digest(), "little", signed=True)
-            for branch, texts in held.items():
-                # What stands right in an article or main part is content whatever it says.
-                if not _is_article(branch):
-                    sites.append(site)
-                    copies.append(copy)
-                    names.append(branch)
-                    contents.append("\n".join(texts))
-                    styles.append(len(texts))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(sites, pa.string()), pa.array(copies, pa.int64()), pa.array(names, pa.string()), pa.array(contents, pa.string()), pa.array(styles, pa.int64())],
-            names=["site", "page", "branch", "content", "style"],
-        )
-
-
-def _entropy(total: Column, weighted: Column) -> Column:
-    """From 0 (the same everywhere) to 1 (different everywhere), given the sum of n * log(n) over what was seen."""
-    return (F.log(total) - weighted / total) / F.log(total)
+            blocks, parts, article = _parsed(html)
+            held: dict[int, list[str]] = {}
+            page = 0
+            for block in blocks:
+                if text := block.text(article):
+                    page = _branch(page, text)
+                    # What stands right in an article or main part is content whatever it says.
+                    if not block.content:
+                        held.setdefault(block.branch, []).append(text)
+            rows += [(site, page, branch, False, _branch(0, "\n".join(texts)), len(texts), 0.0) for branch, texts in held.items()]
+            whole = sum(part.own for part in parts)
+            rows += [(site, page, part.branch, True, 0, _branch(0, " ".join(part.style)), part.own / whole) for i, part in enumerate(parts) if part.own and i not in article]
+        schema = pa.schema([("site", pa.string()), ("page", pa.int64()), ("branch", pa.int64()), ("hinted", pa.bool_()), ("content", pa.int64()), ("style", pa.int64()), ("share", pa.float64())])
+        columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
 def frame_branches(pages: DataFrame) -> DataFrame:
     """Branches of low importance per site of ``pages`` (site, html): site, frame.
 
-    Copies of a page count once, or an article with many copies would look like
-    frame. Equal contents are counted before they meet, so a site with most of
-    all pages is no burden.
+    The importance is the entropy of a branch over the site's pages, from 0
+    (the same everywhere) to 1 (different everywhere), and for branches that
+    hint at frame, that of their build times their share of the text. What the
+    name suggests counts like a few more pages, so that a branch seen once or
+    twice follows its name. Copies of a page count once, or an article with
+    many copies would look like frame. Equal contents are counted before they
+    meet, so a site with most of all pages is no burden.
     """
-    seen = pages.select("site", "html").mapInArrow(_branches, "site string, page long, branch string, content string, style long").withColumn("content", F.xxhash64("content"))
-    counted = saved(seen.distinct().groupBy("site", "branch", "content", "style").count(), "style-tree")
-
-    def importance(what: str) -> DataFrame:
-        each = counted.groupBy("site", "branch", what).agg(F.sum("count").alias("n"))
-        both = each.groupBy("site", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"))
-        return both.where(F.col("pages") >= LEAST_PAGES).select("site", "branch", _entropy(F.col("pages"), F.col("weighted")).alias(what))
-
-    both = importance("content").join(importance("style"), ["site", "branch"])
-    return both.where(F.greatest("content", "style") < LOW_IMPORTANCE).groupBy("site").agg(F.collect_set("branch").alias("frame"))
+    key = ["site", "branch", "hinted"]
+    seen = pages.select("site", "html").mapInArrow(_branches, SEEN)
+    once = seen.groupBy(*key, "page", "content", "style").agg(F.max("share").alias("share"))
+    counted = saved(once.groupBy(*key, "content", "style").agg(F.count("*").alias("n"), F.sum("share").alias("share")), "style-tree")
+
+    def entropy(what: str) -> DataFrame:
+        each = counted.groupBy(*key, what).agg(F.sum("n").alias("n"), F.sum("share").alias("share"))
+        both = each.groupBy(*key).agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"), F.sum("share").alias("share"))
+        spread = F.when(F.col("pages") > 1, (F.log("pages") - F.col("weighted") / F.col("pages")) / F.log("pages")).otherwise(0.0)
+        return both.select(*key, spread.alias(what), "pages", (F.col("share") / F.col("pages")).alias("share"))
+
+    both = entropy("style").join(entropy("content").select(*key, "content"), key)
+    measured = F.when(F.col("hinted"), F.col("style") * F.col("share")).otherwise(F.greatest("content", "style"))
+    importance = (F.col("pages") * measured + NAME_WEIGHT * (~F.col("hinted")).cast("int")) / (F.col("pages") + NAME_WEIGHT)
+    return both.where(importance < LOW_IMPORTANCE).groupBy("site").agg(F.collect_set("branch").alias("frame"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -167,9 +168,14 @@ def test_page_text(spark):
     assert got == {i: f"Text {i} & more Two" for i in range(8)} | {8: "", 9: "Only"}
 
 
-@pytest.mark.parametrize(
-    ("html", "text"),
-    [
+def page_texts(spark, pages):
+    """The texts of pages by id; each page is its own site unless a url says otherwise."""
+    rows = [(i, x[0], x[1]) if isinstance(x, tuple) else (i, f"http://site{i}.example/", x) for i, x in enumerate(pages)]
+    return [r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_frame_words_spare_the_article(spark):
+    cases = [
         ("<div class='layout has-sidebar'><p>Story</p><div class=sidebar>Links</div></div>", "Story"),
         ("<article class='post no-comments'><p>Story</article>", "Story"),
         ("<h1>Title</h1><div id='search-results'><p>Story</div>", "Title Story"),
@@ -177,10 +183,32 @@ def test_page_text(spark):
         ("<p>Top</p><div class=widget><div id=content class=search><p>" + "Story " * 20 + "</div></div>", "Top" + " Story" * 20),
         ("<article>Story</article><div id=comments><article>" + "Reader " * 20 + "</article></div>", "Story"),
         ("<p>Story <span class=ad>Buy</span>told</p><div class=ad>Buy more</div>", "Story told"),
-    ],
-)
-def test_frame_words_spare_the_article(html, text):
-    assert page_text.main_text(html, set()) == text
+        ("<p>Wo<span class=ad>Buy</span>rd</p>", "Word"),
+    ]
+    for name in ("comment-list", "user-comments", "left-sidebar", "ad-slot", "ad-300", "site-footer"):
+        cases += [(f"<p>Story</p><div class={name}>Other</div>", "Story"), (f"<article><p>Story</p><div id={name}><p>Other</div></article>", "Story")]
+    assert page_texts(spark, [html for html, _ in cases]) == [text for _, text in cases]
+
+
+def test_style_tree_judges_named_branches(spark):
+    # Menus differ from page to page, but are built alike; the widget holds each page's story.
+    story = "<nav><ul><li>Go {0}<li>To {0}</ul></nav><p>Head line of page {0}</p><div class=widget>{1}</div>"
+    pages = [("http://a.example/", story.format(i, "".join(f"<{t}>Text {i}</{t}>" for t in ["p", "h2", "ol"] * (i + 1)))) for i in range(12)]
+    assert page_texts(spark, pages) == [f"Head line of page {i}" + f" Text {i}" * 3 * (i + 1) for i in range(12)]
+    assert page_text.main_text(pages[0][1], set()).startswith("Go 0 To 0 Head")
+
+
+def test_reader_comments_go_however_varied(spark):
+    pages = [("http://a.example/", f"<p>Story {i}</p><div class=comment-list>" + f"<p>Reader {i}" * (i + 1) + "</div>") for i in range(12)]
+    assert page_texts(spark, pages) == [f"Story {i}" for i in range(12)]
+
+
+def test_broken_pages_take_time_in_proportion(spark):
+    for tag in ("<b>", "<div>", "<div class=ad>", "<article>"):
+        start = time.process_time()
+        assert len(page_text.main_text(f"{tag}x" * 20_000 + "</section></i>" * 20_000, set()).replace(" ", "")) == 20_000
+        assert time.process_time() - start < 5
+    assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 def test_hinted_frame_inside_articles(spark):
