@@ -3,7 +3,7 @@
 The patterns are all windows of ten words of the benchmark's items. The
 search follows Wu and Manber with words as letters: a shift table tells, for
 the last two words of the current position, how far the search can jump
-without missing a pattern. Where it can't jump, a hash of the last words
+without missing a pattern. Where it can't jump, a hash of the last four words
 picks the patterns that could end there, and these are compared word by word.
 """
 
@@ -24,7 +24,8 @@ WINDOW = 10
 ITEMS_PER_PASS = 50_000
 #: Positions of a document that one lane of the search covers.
 LANE = 1024
-TABLE_BITS = 20
+#: Words that the shift table looks at, and words that pick the patterns to compare.
+BLOCK, SUFFIX = 2, 4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 STATE = "n_words long, hits array<long>, items array<long>"
@@ -34,20 +35,30 @@ _STATE = [("n_words", pa.int64()), ("hits", pa.list_(pa.int64())), ("items", pa.
 class Patterns:
     """Patterns of ``n`` words each, with their shift table and suffix buckets."""
 
-    def __init__(self, words: np.ndarray, items: np.ndarray) -> None:
-        """``words``: a row of word hashes per pattern; ``items``: the item it belongs to."""
-        self.n = words.shape[1]
-        self.block = min(2, self.n)
-        order = np.argsort(words[:, -1], kind="stable")
-        self.words, self.items, self.suffixes = words[order], items[order], words[order, -1]
-        self.shift = np.full(1 << TABLE_BITS, self.n - self.block + 1, np.int64)
-        for end in range(self.block - 1, self.n):
-            np.minimum.at(self.shift, self._slot([words[:, end - i] for i in range(self.block)]), self.n - 1 - end)
+    def __init__(self, words: np.ndarray, starts: np.ndarray, n: int, items: np.ndarray) -> None:
+        """``words``: hashes of all items' words; ``starts``: where each pattern begins in them; ``items``: the item it belongs to."""
+        self.n, self.words = n, words
+        self.block, self.suffix = min(BLOCK, n), min(SUFFIX, n)
+        keys = self._key(words, starts + n - 1, self.suffix)
+        order = np.argsort(keys, kind="stable")
+        self.starts, self.items, self.keys = starts[order], items[order], keys[order]
+        # Sparse enough that most slots allow the longest jump, however many patterns there are.
+        self.unused_bits = np.uint64(64 - max(16, int(len(starts) * n).bit_length() + 1))
+        self.shift = np.full(1 << (64 - int(self.unused_bits)), n - self.block + 1, np.int8)
+        for end in range(self.block - 1, n):
+            np.minimum.at(self.shift, self._slot(words, starts + end), np.int8(n - 1 - end))
 
     @staticmethod
-    def _slot(last: list[np.ndarray]) -> np.ndarray:
-        mixed = last[0] if len(last) == 1 else last[0] ^ (last[1] * _FACTOR)
-        return ((mixed * _FACTOR) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    def _key(words: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+        """A hash of the ``n`` words up to each of ``ends``."""
+        key = np.zeros(len(ends), np.uint64)
+        for i in range(n):
+            key = (key ^ words[ends - i]) * _FACTOR
+            key ^= key >> np.uint64(32)
+        return key * _FACTOR
+
+    def _slot(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._key(words, ends, self.block) >> self.unused_bits).astype(np.int64)
 
     def search(self, text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Occurrences in the texts ``text[begin:end]``: where they start, and the pattern.
@@ -61,7 +72,7 @@ class Patterns:
         stop = np.minimum(at + LANE, end[of])
         found: list[tuple[np.ndarray, np.ndarray]] = []
         while len(at):
-            jump = self.shift[self._slot([text[at - i] for i in range(self.block)])]
+            jump = self.shift[self._slot(text, at)]
             here = at[jump == 0]
             if len(here):
                 found.append(self._compare(text, here))
@@ -73,12 +84,13 @@ class Patterns:
         return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
 
     def _compare(self, text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low, high = np.searchsorted(self.suffixes, text[ends], "left"), np.searchsorted(self.suffixes, text[ends], "right")
+        keys = self._key(text, ends, self.suffix)
+        low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
         many = high - low
         pattern = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
         start = np.repeat(ends, many) - self.n + 1
         for i in range(self.n):
-            same = text[start + i] == self.words[pattern, i]
+            same = text[start + i] == self.words[self.starts[pattern] + i]
             pattern, start = pattern[same], start[same]
         return start, pattern
 
@@ -92,7 +104,7 @@ def item_patterns(item_ids: list[int], texts: pa.Array, window: int = WINDOW) ->
         starts, item = words.windows(n)
         keep = np.full(len(item), True) if n == window else words.counts[item] == n
         if keep.any():
-            out.append(Patterns(words.hashes[starts[keep][:, None] + np.arange(n)], ids[item[keep]]))
+            out.append(Patterns(words.hashes, starts[keep], n, ids[item[keep]]))
     return out
 
 

@@ -22,6 +22,8 @@ from cardiolens.llm.words import FOLD, text_bytes
 SLOTS = 4096
 #: Documents of each language that a model is fitted on, at most, and of all languages together.
 ROWS_PER_LANGUAGE, ROWS = 1_500, 12_000
+#: Parts that each language is dealt into to pick them.
+PARTS = 64
 #: Codes of related languages. A language that isn't listed is its own family.
 FAMILIES = {
     "germanic": ("en", "de", "nl", "da", "sv", "no", "is", "af"),
@@ -143,8 +145,12 @@ def fit_languages(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE, rows:
     letters are left out. Without any example every text is ``und``.
     """
     known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).orderBy("place", "lang").limit(rows)
+    by_chance = [F.xxhash64("doc_id"), "doc_id"]
+    place = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*by_chance))
+    # First within parts of a language, so that no task sorts all of its documents.
+    first = known.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS))).withColumn("place", place).where(F.col("place") <= per_language)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*by_chance))
+    picked = first.withColumn("place", place).where(F.col("place") <= per_language).orderBy("place", "lang").limit(rows)
     # The sample is bounded by the two parameters, so it may be broadcast.
     chosen = docs.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "lang").distinct()), "doc_id").select("doc_id", "lang", "text")
 

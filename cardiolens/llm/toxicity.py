@@ -11,6 +11,7 @@ the likely words are its offending spans.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardiolens.llm.storage import saved
 from cardiolens.llm.words import ALPHANUMERIC, Words, find_words, slices
 
 #: Labelled documents that a model is fitted on, at most, of each label.
@@ -30,6 +32,8 @@ STRETCH = 200
 #: Kinds of words: nothing known, perhaps toxic, toxic.
 KINDS = 3
 SLOT_BITS = 22
+#: Bytes of word hashes that a task works on at once.
+WORD_BYTES = 16 << 20
 
 RESULT = "struct<score:double,spans:array<long>>"
 
@@ -54,26 +58,30 @@ class Lexicon:
         return out
 
 
-def learn_lexicon(hashes: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> Lexicon:
-    """Words that nearly only toxic documents use.
+def learn_lexicon(sample: DataFrame) -> Lexicon:
+    """Words that nearly only toxic documents of ``sample`` (toxic, words) use.
 
     A word in ``n`` documents is in toxic ones alone with chance
     ``share ** n``. It counts as toxic if fewer than one in twenty words of
     the whole vocabulary would look like that by chance, and as perhaps toxic
-    up to twenty such words.
+    up to twenty such words. Spark counts the words; only these reach the driver.
     """
-    each = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-    is_toxic = np.repeat(toxic > 0, [len(x) for x in each])
-    word = np.concatenate([*each, np.zeros(0, np.uint64)])
-    order = np.argsort(word)
-    word, is_toxic = word[order], is_toxic[order]
-    begin = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
-    words, total = word[begin], np.diff(np.append(begin, len(word)))
-    bad = np.add.reduceat(is_toxic.astype(np.int32), begin) if len(begin) else np.zeros(0, np.int32)
-    share = min(max(toxic.mean(), 1e-6), 1 - 1e-6) if len(toxic) else 0.5
-    surprise = bad * -np.log(share) + (total - bad) * np.log(0.02 / (1 - share)) - np.log(max(len(words), 1))
-    kinds = np.where(surprise > 3, 2, np.where(surprise > -3, 1, 0)).astype(np.int8) * (bad > 0)
-    return Lexicon(words[kinds > 0], kinds[kinds > 0])
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "words", WORD_BYTES)):
+            each = [np.unique(np.frombuffer(x.as_buffer(), np.int64)) for x in batch.column("words")]
+            bad = np.repeat(batch.column("toxic").to_numpy() > 0, [len(x) for x in each])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*each, np.zeros(0, np.int64)])), pa.array(bad.astype(np.int64))], names=["word", "bad"])
+
+    share = sample.agg(F.avg((F.col("toxic") > 0).cast("int"))).first()[0] or 0.0
+    share = min(max(share, 1e-6), 1 - 1e-6)
+    counted = saved(sample.mapInArrow(distinct, "word long, bad long").groupBy("word").agg(F.count("*").alias("total"), F.sum("bad").alias("bad")), "toxic-words")
+    vocabulary = max(counted.count(), 1)
+    surprise = F.col("bad") * float(-np.log(share)) + (F.col("total") - F.col("bad")) * float(np.log(0.02 / (1 - share))) - float(np.log(vocabulary))
+    found = counted.where("bad > 0").select("word", surprise.alias("surprise")).where("surprise > -3").toArrow()
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return Lexicon(words[order], np.where(found["surprise"].to_numpy() > 3, 2, 1).astype(np.int8)[order])
 
 
 @dataclass
@@ -214,37 +222,46 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     # The sample is bounded by the two parameters, so it may be broadcast.
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text")
 
-    def hashed(batches):
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             words = find_words(batch.column("text"), ALPHANUMERIC, fold=True)
             parts = [words.hashes[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("toxic").cast(pa.int64()), pa.array(parts, pa.binary())], names=["doc_id", "toxic", "words"])
 
-    sample = rows.mapInArrow(hashed, "doc_id long, toxic long, words binary").toArrow().sort_by("doc_id")
+    sample = saved(rows.mapInArrow(hashed, "doc_id long, toxic long, words binary"), "toxicity-sample")
+    lexicon = learn_lexicon(sample)
+
+    def known_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = [lexicon.kinds_of(np.frombuffer(x.as_buffer(), np.uint64)).tobytes() for x in batch.column("words")]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(kinds, pa.binary())], names=["toxic", "kinds"])
+
+    half = FIELD_ROWS // 2
+    chosen = [sample.where(F.col("toxic") == toxic).orderBy("doc_id", "words").limit(half) for toxic in (1, 0)]
+    model = ToxicityModel(lexicon, _fitted(chosen[0].union(chosen[1]).mapInArrow(known_kinds, "toxic long, kinds binary").toArrow()), 1.0, 0.0)
+
+    def evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "words", WORD_BYTES)):
+            each = [lexicon.kinds_of(np.frombuffer(x.as_buffer(), np.uint64)) for x in batch.column("words")]
+            kinds, first = np.concatenate([*each, np.zeros(0, np.int8)]), np.cumsum([0, *(len(x) for x in each)])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(model._evidence(model.field.marginals(kinds, first), first))], names=["toxic", "evidence"])
+
+    found = sample.mapInArrow(evidence, "toxic long, evidence double").toArrow().sort_by([("evidence", "ascending"), ("toxic", "ascending")])
+    model.slope, model.level = _calibrated(found["evidence"].to_numpy(), found["toxic"].to_numpy().astype(np.float64))
+    return model
+
+
+def _fitted(sample: pa.Table) -> Field:
+    """A random field for documents given as kinds of words."""
     toxic = sample["toxic"].to_numpy().astype(np.float64)
-    words = [np.frombuffer(x.as_buffer(), np.uint64) for x in sample["words"]]
-    first = np.concatenate([[0], np.cumsum([len(x) for x in words], dtype=np.int64)])
-    hashes = np.concatenate([*words, np.zeros(0, np.uint64)])
-    del sample, words
-    lexicon = learn_lexicon(hashes, first, toxic)
-    kinds = lexicon.kinds_of(hashes)
-    del hashes
-    doc = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(first))
+    each = [np.frombuffer(x.as_buffer(), np.int8) for x in sample["kinds"]]
+    kinds, lengths = np.concatenate([*each, np.zeros(0, np.int8)]), np.array([len(x) for x in each], np.int64)
+    doc = np.repeat(np.arange(len(each)), lengths)
     # A word that is only perhaps toxic is so where nothing else explains a toxic document.
-    explained = np.bincount(doc, kinds == 2, len(toxic)) > 0
+    explained = np.bincount(doc, kinds == 2, len(each)) > 0
     tags = ((kinds == 2) | ((kinds == 1) & ~explained[doc])) * toxic[doc]
-    half = FIELD_ROWS // 2
-    chosen = np.sort(np.concatenate([np.flatnonzero(toxic == 1)[:half], np.flatnonzero(toxic == 0)[:half]]))
-    inside = np.isin(doc, chosen)
-    stops = np.concatenate([[0], np.cumsum(np.diff(first)[chosen])])
-    field = fit_field(kinds[inside], np.union1d(stops, np.arange(0, stops[-1], STRETCH)), tags[inside])
-    model = ToxicityModel(lexicon, field, 1.0, 0.0)
-    evidence = [np.zeros(0)]
-    for i in range(0, len(toxic), 2000):
-        own = first[i : i + 2001]
-        evidence.append(model._evidence(field.marginals(kinds[own[0] : own[-1]], own - own[0]), own - own[0]))
-    model.slope, model.level = _calibrated(np.concatenate(evidence), toxic)
-    return model
+    stops = np.concatenate([[0], np.cumsum(lengths)])
+    return fit_field(kinds, np.union1d(stops, np.arange(0, stops[-1], STRETCH)), tags)
 
 
 def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
