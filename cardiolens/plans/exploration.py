@@ -16,6 +16,7 @@ from ..operators.fill import fill
 from ..operators.scaling import minmax_expr, minmax_stats, scale_minmax, scale_standard, standard_stats, zscore_expr
 from ..schema import CLINICAL, FEATURES, KEY, LABEL
 from ..session import ensure_checkpoint_dir
+from ..sources import catalog
 from .patients import current_records, patient_table, exam_records
 
 
@@ -135,8 +136,12 @@ def explore_patients(spark: SparkSession, folder: str) -> DataFrame:
     correlation with the label, principal-component variance and forest
     feature importances.  Every section is computed by the distributed
     operators above; only their small results are combined here.
+
+    The scatter points, the correlation matrix and the projection of every
+    record are saved as catalog tables. Section ``saved_table`` names them
+    with their number of rows.
     """
-    from .modelling import feature_importance_ranking, pca_fit
+    from .modelling import feature_importance_ranking, pca_fit, pca_projection
 
     clean = _clean(spark, folder)
     raw = exam_records(spark, folder)
@@ -158,7 +163,22 @@ def explore_patients(spark: SparkSession, folder: str) -> DataFrame:
     pca = spark.createDataFrame([(f"pc{i + 1}", float(r)) for i, r in enumerate(ratios)], "item string, ratio double")
     importances = feature_importance_ranking(clean, num_trees=100)
 
+    database = catalog.database_for(spark, folder)
+    details = {
+        "explored_age_heart_rate": points_age_heart_rate,
+        "explored_cholesterol_pressure": points_cholesterol_pressure,
+        "explored_age_cholesterol": points_age_cholesterol,
+        "explored_correlation": correlation_matrix,
+        "explored_projection": pca_projection,
+    }
+    saved = []
+    for name, job in details.items():
+        catalog.save_table(job(spark, folder), database, name)
+        saved.append((f"{database}.{name}", spark.table(f"`{database}`.`{name}`").count()))
+    tables = spark.createDataFrame(saved, "item string, rows long")
+
     parts = [
+        long(tables, "saved_table", "item", ["rows"]),
         long(shape, "shape", "item", ["rows", "columns"]),
         long(schema, "schema", "column_name", ["position", "non_null"]),
         long(nulls, "missing", "column_name", ["null_count"]),
