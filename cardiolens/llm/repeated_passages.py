@@ -6,6 +6,10 @@ times. So each window goes where its minimiser, the smallest hash of a few
 consecutive words in it, belongs: neighbouring windows mostly share it and
 travel as one packed string of words. There they are sorted and compared
 exactly, and every window that isn't the first of its kind is reported back.
+
+Common phrases, as in tables or logs, would gather too many windows in one
+place. Those go on to where the smallest hash of more words in them belongs,
+and if that is common too, to a place for each sequence of a whole window.
 """
 
 from __future__ import annotations
@@ -18,20 +22,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm.storage import saved, small_side
+from cardiolens.llm.storage import saved
 from cardiolens.llm.words import NOT_BLANK, find_words, sequence_hashes, slices
 
 WINDOW = 20
 #: Words of a minimiser.
 MINIMISER = 3
-#: Documents with repeated passages that may be broadcast.
-BROADCAST_ROWS = 500_000
+#: Words of the minimisers that split up windows with a common shorter one.
+LONGER_MINIMISERS = (10, WINDOW)
+#: Windows that may share a minimiser before they are split up.
+COMMON = 2_000_000
+#: Lists of repeated passages that may be broadcast, in bytes.
+BROADCAST_BYTES = 64 << 20
 NO_ID = -(1 << 63)
 
 
-def _minimisers(hashes: np.ndarray) -> np.ndarray:
-    """The smallest hash of ``MINIMISER`` words within each window, by doubling."""
-    low, size, width = sequence_hashes(hashes, MINIMISER), 1, WINDOW - MINIMISER + 1
+PACKED = "minimiser long, doc_id long, start long, end long, words binary"
+
+
+def _minimisers(hashes: np.ndarray, of_words: int) -> np.ndarray:
+    """The smallest hash of ``of_words`` words within each window, by doubling."""
+    low, size, width = sequence_hashes(hashes, of_words), 1, WINDOW - of_words + 1
     while size < width:
         step = min(size, width - size)
         low = np.minimum(low[: len(low) - step], low[step:])
@@ -74,20 +85,56 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         short = (words.hashes >> np.uint64(32)).astype("<u4")
         repeated = _earlier(_kinds(short)[at], doc, start)
         yield _spans(doc[repeated], start[repeated])
-        at, text, doc, start = at[~repeated], text[~repeated], doc[~repeated], start[~repeated]
-        lowest = _minimisers(short.astype(np.uint64))[at]
-        new = np.ones(len(at), bool)
-        new[1:] = (at[1:] != at[:-1] + 1) | (text[1:] != text[:-1]) | (lowest[1:] != lowest[:-1])
-        first = np.flatnonzero(new)
-        lengths = np.diff(np.append(first, len(at))) + WINDOW - 1
-        ends = np.cumsum(lengths)
-        pieces = short[np.repeat(at[first] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        offsets = pa.py_buffer(np.append(0, ends * 4).astype(np.int32))
-        packed = pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(pieces)])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(lowest[first].view(np.int64)), pa.array(doc[first]), pa.array(start[first]), pa.nulls(len(first), pa.int64()), packed],
-            names=["minimiser", "doc_id", "start", "end", "words"],
-        )
+        yield _runs(short, at[~repeated], text[~repeated], doc[~repeated], start[~repeated], MINIMISER)
+
+
+def _runs(short: np.ndarray, at: np.ndarray, text: np.ndarray, doc: np.ndarray, start: np.ndarray, of_words: int) -> pa.RecordBatch:
+    """The windows that begin ``at`` places in the words ``short``, neighbours of one ``text`` with one minimiser packed together."""
+    lowest = _minimisers(short.astype(np.uint64), of_words)[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (at[1:] != at[:-1] + 1) | (text[1:] != text[:-1]) | (lowest[1:] != lowest[:-1])
+    first = np.flatnonzero(new)
+    lengths = np.diff(np.append(first, len(at))) + WINDOW - 1 if len(at) else first
+    ends = np.cumsum(lengths)
+    pieces = short[np.repeat(at[first] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
+    offsets = pa.py_buffer(np.append(0, ends * 4).astype(np.int32))
+    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(pieces)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(lowest[first].view(np.int64)), pa.array(doc[first]), pa.array(start[first]), pa.nulls(len(first), pa.int64()), packed],
+        names=["minimiser", "doc_id", "start", "end", "words"],
+    )
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all rows, and for each window its place among them, its row, document and start."""
+    lengths = np.array([len(x.as_buffer()) // 4 for x in batch.column("words")], np.int64)
+    short = np.frombuffer(b"".join(x.as_buffer() for x in batch.column("words")), "<u4")
+    count = lengths - WINDOW + 1
+    row = np.repeat(np.arange(len(count)), count)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(np.cumsum(lengths) - lengths, count) + step
+    return short, at, row, batch.column("doc_id").to_numpy()[row], batch.column("start").to_numpy()[row] + step
+
+
+def _split_up(packed: DataFrame, common: int) -> DataFrame:
+    """``packed`` with windows whose minimiser more than ``common`` windows share under a longer one."""
+    settled = []
+    for of_words in LONGER_MINIMISERS:
+        windows = F.sum(F.octet_length("words") / 4 - (WINDOW - 1))
+        crowded = saved(packed.groupBy("minimiser").agg(windows.alias("windows")).where(F.col("windows") > common).select("minimiser"), "common-minimisers")
+        if crowded.isEmpty():
+            break
+
+        def again(batches: Iterable[pa.RecordBatch], of_words: int = of_words) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    yield _runs(*_unpacked(batch), of_words)
+
+        settled.append(packed.join(crowded, "minimiser", "left_anti").select(*packed.columns))
+        packed = saved(packed.join(crowded, "minimiser", "left_semi").select(*packed.columns).mapInArrow(again, PACKED), "split-windows")
+    for part in settled:
+        packed = packed.union(part)
+    return packed
 
 
 def _kinds(short: np.ndarray) -> np.ndarray:
@@ -99,13 +146,8 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: tuple[int, np.ndarray, np.ndarray, np.ndarray] | None = None  # the last minimiser, and the first window of each kind there
     for batch in batches:
         minimiser = batch.column("minimiser").to_numpy()
-        lengths = np.array([len(x.as_buffer()) // 4 for x in batch.column("words")], np.int64)
-        pieces = np.frombuffer(b"".join(x.as_buffer() for x in batch.column("words")), "<u4")
-        count = lengths - WINDOW + 1
-        row = np.repeat(np.arange(len(count)), count)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        kind = _kinds(pieces)[np.repeat(np.cumsum(lengths) - lengths, count) + step]
-        doc, start = batch.column("doc_id").to_numpy()[row], batch.column("start").to_numpy()[row] + step
+        short, at, row, doc, start = _unpacked(batch)
+        kind = _kinds(short)[at]
         before = 0
         if held and held[0] == minimiser[0]:
             before = len(held[1])
@@ -118,10 +160,10 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (minimiser[-1], kinds, doc[tail][one_each], start[tail][one_each])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """Per doc_id of ``docs`` the words covered by windows that start earlier elsewhere, as spans (start, end)."""
-    columns = "minimiser long, doc_id long, start long, end long, words binary"
-    packed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(_packed, columns)
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    packed = _split_up(saved(texts.mapInArrow(_packed, PACKED), "packed-windows"), common)
     # Spans that were found on the way travel along, spread over all partitions.
     bucket = F.coalesce("minimiser", F.xxhash64("doc_id", "start"))
     met = packed.repartition(bucket).sortWithinPartitions("minimiser", "doc_id", "start")
@@ -145,7 +187,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """``docs`` (doc_id, text) without the words of repeated windows.
 
     A word goes if a window of ``WINDOW`` words covers it whose words also
@@ -156,10 +198,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A null text has no words. A null doc_id comes before all others. Rows
     with the same doc_id count as one place: they don't repeat each other
     where the same words start at the same position. Other columns are ignored.
+    Windows are split up where more than ``common`` share a minimiser.
     """
-    spans = saved(repeated_spans(docs), "repeated-passages").select(F.col("doc_id").alias("of"), "spans")
+    spans = saved(repeated_spans(docs, common), "repeated-passages").select(F.col("doc_id").alias("of"), "spans")
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    joined = rows.join(small_side(spans, BROADCAST_ROWS), F.coalesce("doc_id", F.lit(NO_ID)) == F.col("of"), "left")
+    # A span takes 32 bytes in a row, which itself takes about 64.
+    size = spans.agg(F.sum(32 * F.size("spans") + 64)).first()[0] or 0
+    joined = rows.join(F.broadcast(spans) if size <= BROADCAST_BYTES else spans, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("of"), "left")
     return joined.select("doc_id", "text", "spans.start", "spans.end").mapInArrow(_kept, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -91,7 +91,8 @@ def test_repeated_passages(docs, texts):
                 gone.update(range(k, k + 20))
             seen.add(window)
         expected.add((i, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
-    assert {tuple(r) for r in repeated_passages.without_repeats(docs).collect()} == expected
+    for common in (repeated_passages.COMMON, 20, 0):
+        assert {tuple(r) for r in repeated_passages.without_repeats(docs, common).collect()} == expected
 
 
 @pytest.mark.parametrize("per_pass", [50_000, 1])
