@@ -3,15 +3,11 @@
 A fill over one global order cannot run as a single unpartitioned window at
 scale, so it is done in two levels:
 
-1. the order key is cut into contiguous buckets of about equal row counts
-   (boundaries from approximate quantiles of the key, so clustered keys do
-   not overload one bucket) and every bucket is filled with a window of its
-   own;
-2. each bucket's last present value per column (``max_by``/``min_by``) forms a
-   small table with one row per bucket, over which the value carried *into*
-   each bucket is computed;
-3. that table, whose size is bounded by the bucket count, is broadcast back
-   and fills what the in-bucket pass left open.
+1. the rows are sorted into contiguous ranges of the order key, of about
+   equal size, and every range is filled with a window of its own;
+2. each range's last present value per column (``max_by``/``min_by``) forms a
+   small table with one row per range, over which the value carried *into*
+   each range is computed, and which fills what the first pass left open.
 """
 
 from __future__ import annotations
@@ -19,62 +15,43 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_dir
 from .cleaning import nan_to_null
 
-MAX_BUCKETS = 65_536
-
 
 def fill(
     df: DataFrame,
     order: str,
     cols: Sequence[str],
     direction: str = "forward",
-    rows_per_bucket: int = 500_000,
+    rows_per_range: int = 500_000,
 ) -> DataFrame:
     """Replace NULL (and NaN) in ``cols`` with the nearest present value in ``order``.
 
     ``direction="forward"`` carries the previous value, ``"backward"`` the
     next one.  Values before the first (after the last) present value stay
-    NULL.  ``order`` must be a unique integral key.
+    NULL.  ``order`` must be a unique key.
     """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
-    df = nan_to_null(df, cols)
-    n = df.count()
-    if n == 0:
-        return df
-    wanted = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
-    probabilities = [i / wanted for i in range(1, wanted)]
-    cuts = sorted(set(df.approxQuantile(order, probabilities, 1.0 / (4 * wanted)))) if probabilities else []
-    forward = direction == "forward"
-    if cuts:
-        # Buckets are contiguous in key order (the double image of the key is monotone).
-        splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_k", outputCol="_b")
-        keyed = bucketizer.transform(df.withColumn("_k", F.col(order).cast("double"))).drop("_k")
-    else:
-        keyed = df.withColumn("_b", F.lit(0.0))
+    forward, path = direction == "forward", run_dir(df.sparkSession, "fill_ranges")
+    ranges = max(1, math.ceil(df.count() / rows_per_range))
+    nan_to_null(df, cols).repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
 
-    # 1. fill inside each bucket
-    frame = Window.partitionBy("_b").orderBy(F.col(order) if forward else F.col(order).desc())
+    # 1. fill inside each range
+    frame = Window.partitionBy("_range").orderBy(F.col(order) if forward else F.col(order).desc())
     frame = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = keyed.withColumns({c: F.last(F.col(c), ignorenulls=True).over(frame) for c in cols})
+    inside = rows.withColumns({c: F.last(F.col(c), ignorenulls=True).over(frame) for c in cols})
 
-    # 2. last present value of each bucket, and the value carried into each bucket
+    # 2. last present value of each range, and the value carried into each range
     pick = F.max_by if forward else F.min_by
-    tails = keyed.groupBy("_b").agg(
-        *[pick(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in cols]
-    )
-    across = Window.orderBy(F.col("_b") if forward else F.col("_b").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = tails.select("_b", *[F.last(F.col(c), ignorenulls=True).over(across).alias(f"_carry_{c}") for c in cols])
+    tails = rows.groupBy("_range").agg(*[pick(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in cols])
+    across = Window.orderBy(F.col("_range") if forward else F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select("_range", *[F.last(F.col(c), ignorenulls=True).over(across).alias(f"_carry_{c}") for c in cols])
 
-    # 3. broadcast the per-bucket carry (at most MAX_BUCKETS rows) and close the gaps
-    out = inside.join(F.broadcast(carry), "_b", "left")
-    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in cols})
-    return out.select(*df.columns)
+    out = inside.join(carry, "_range", "left")
+    return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in cols}).select(*df.columns)

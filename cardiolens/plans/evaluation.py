@@ -41,8 +41,8 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_current(spark: SparkSession, folder: str, preds: DataFrame) -> DataFrame:
-    current = current_records(exam_records(spark, folder)).select(
-        "record_id", F.col("site_code"), F.col("num").alias("current_num")
+    current = current_records(exam_records(spark, folder), "num").select(
+        "record_id", F.col("num").alias("current_num")
     )
     return preds.join(current, "record_id")
 
@@ -120,7 +120,7 @@ def prediction_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     to that class.  A single grouped sum then gives both distributions.
     """
     preds = read_table(spark, folder, "model_predictions").dropDuplicates(["model_run", "record_id"])
-    current = current_records(exam_records(spark, folder)).select(
+    current = current_records(exam_records(spark, folder), "exam_ts", "num").select(
         "record_id", F.trunc(F.to_date("exam_ts"), "month").alias("exam_month"), F.col("num").alias("current_num")
     )
     joined = preds.join(current, "record_id")

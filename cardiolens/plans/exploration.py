@@ -115,7 +115,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def _current_for_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Current records, checkpointed: the fill reads its input three times."""
     ensure_checkpoint_dir(spark)
-    return current_records(exam_records(spark, folder)).select(KEY, *CLINICAL).checkpoint()
+    return current_records(exam_records(spark, folder), *CLINICAL).checkpoint()
 
 
 def fill_forward(spark: SparkSession, folder: str) -> DataFrame:

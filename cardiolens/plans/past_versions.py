@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.versions import latest_versions
 from ..schema import CLINICAL, KEY, VERSION_ORDER
 from ..session import run_dir
 from ..sources import catalog

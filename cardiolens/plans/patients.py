@@ -33,9 +33,15 @@ def exam_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "exam_records")
 
 
-def current_records(exams: DataFrame) -> DataFrame:
-    """One row per record_id: its newest delivered version, all columns unchanged."""
-    return latest_versions(exams, KEY, VERSION_ORDER)
+def current_records(exams: DataFrame, *columns: str) -> DataFrame:
+    """One row per record_id: its newest delivered version, unchanged.
+
+    With ``columns``, only record_id and these; no others are read and shuffled.
+    """
+    if not columns:
+        return latest_versions(exams, KEY, VERSION_ORDER)
+    rest = [c for c in columns if c not in VERSION_ORDER]
+    return latest_versions(exams.select(KEY, *VERSION_ORDER, *rest), KEY, VERSION_ORDER).select(KEY, *columns)
 
 
 def clinical_medians(current: DataFrame) -> dict[str, float | None]:
@@ -224,4 +230,4 @@ def code_domain_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Present values of coded columns outside their documented codes, with counts."""
     from ..schema import DOCUMENTED_CODES
 
-    return code_domain_audit(current_records(exam_records(spark, folder)), DOCUMENTED_CODES)
+    return code_domain_audit(current_records(exam_records(spark, folder), *DOCUMENTED_CODES), DOCUMENTED_CODES)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from ..operators.quantiles import exact_quantiles
 from ..operators.running import group_quantiles, running_totals
-from ..operators.versions import latest_versions
 from ..schema import FEATURES, KEY, VERSION_ORDER
 from ..session import run_dir
-from .patients import CURRENT_EXAM_RECORDS_SQL, exam_records
+from .patients import CURRENT_EXAM_RECORDS_SQL, current_records, exam_records
 from .sites import delay_micros
 
 #: Columns whose extreme values are reviewed.
@@ -37,8 +36,7 @@ def outlier_review(spark: SparkSession, folder: str) -> DataFrame:
     distance of the quartiles below the lower and above the upper one.
     """
     path = run_dir(spark, "reviewed_exams")
-    delivered = exam_records(spark, folder).select(KEY, *VERSION_ORDER, "site_code", *REVIEWED)
-    latest_versions(delivered, KEY, VERSION_ORDER).select(KEY, "site_code", *REVIEWED).write.parquet(path)
+    current_records(exam_records(spark, folder), "site_code", *REVIEWED).write.parquet(path)
     current = spark.read.parquet(path)
 
     quartiles = exact_quantiles(current, REVIEWED, [0.25, 0.75])
@@ -60,7 +58,9 @@ def distribution_shift(values: DataFrame) -> DataFrame:
     others' share only grows. So the difference is greatest at one of the
     site's values or at the next smaller value that any site has.
     """
-    counts = values.groupBy("column_name", "site_code", "value").agg(F.count(F.lit(1)).alias("n"))
+    path = run_dir(values.sparkSession, "value_counts")
+    values.groupBy("column_name", "site_code", "value").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    counts = values.sparkSession.read.parquet(path)
     everywhere = running_totals(counts.groupBy("column_name", "value").agg(F.sum("n").alias("all")), ["column_name"], "value", ["all"])
     own = running_totals(counts, ["column_name", "site_code"], "value", ["n"]).drop("previous")
     sizes = own.groupBy("column_name", "site_code").agg(F.max("upto_n").alias("size"))
@@ -80,10 +80,7 @@ def distribution_shift(values: DataFrame) -> DataFrame:
 
 def site_measurement_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and clinical column, how unlike all other sites the current exams' values are distributed."""
-    delivered = exam_records(spark, folder).select(KEY, *VERSION_ORDER, "site_code", *FEATURES)
-    path = run_dir(spark, "value_counts")
-    long_values(latest_versions(delivered, KEY, VERSION_ORDER), FEATURES, "site_code").write.parquet(path)
-    return distribution_shift(spark.read.parquet(path))
+    return distribution_shift(long_values(current_records(exam_records(spark, folder), "site_code", *FEATURES), FEATURES, "site_code"))
 
 
 def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dimensions as D
 from ..functions.expressions import half_up_mean_sql, half_up_ratio_sql, prevalence_sql
-from ..schema import FEATURES
+from ..schema import CLINICAL, FEATURES
 from ..sources.tables import read_table
 from .patients import current_records, patient_table, exam_records
 
@@ -105,7 +105,7 @@ def duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_quartiles_by_site(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of each clinical column per site (rank error about 1/accuracy)."""
-    current = current_records(exam_records(spark, folder))
+    current = current_records(exam_records(spark, folder), "site_code", *FEATURES)
     pairs = ", ".join(f"'{c}', `{c}`" for c in FEATURES)
     long = current.selectExpr("site_code", f"stack({len(FEATURES)}, {pairs}) AS (column_name, value)").where(
         F.col("value").isNotNull() & ~F.isnan("value")
@@ -158,10 +158,10 @@ def site_data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     coded values outside their documented codes.  Each side is one grouped
     pass with map-side combining; the per-site results are joined at the end.
     """
-    from ..schema import CLINICAL, DOCUMENTED_CODES
+    from ..schema import DOCUMENTED_CODES
 
     delivery = duplicate_audit(spark, folder).join(late_delivery_audit(spark, folder), "site_code", "full")
-    current = current_records(exam_records(spark, folder))
+    current = current_records(exam_records(spark, folder), "site_code", *CLINICAL)
     missing = sum(
         (F.when(F.col(c).isNull() | F.isnan(F.col(c).cast("double")), 1).otherwise(0) for c in CLINICAL), F.lit(0)
     )
@@ -201,7 +201,7 @@ def corrected_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     dropped, and of the others only columns whose value changed are listed
     (NULL and NaN compare equal to themselves).
     """
-    from ..schema import CLINICAL, VERSION_ORDER
+    from ..schema import VERSION_ORDER
 
     raw = exam_records(spark, folder)
     version = F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c).cast("double").alias(c) for c in CLINICAL], "site_code")

@@ -56,7 +56,7 @@ def test_fill_matches_pandas_across_buckets(spark, direction):
         rows.append((i, a, b))
     rows[0] = (rows[0][0], None, None)
     df = spark.createDataFrame(rows, "k long, a double, b double")
-    got = fill(df, "k", ["a", "b"], direction, rows_per_bucket=16).orderBy("k").toPandas()
+    got = fill(df, "k", ["a", "b"], direction, rows_per_range=16).orderBy("k").toPandas()
     pdf = pd.DataFrame(rows, columns=["k", "a", "b"]).sort_values("k")
     exp = pdf.ffill() if direction == "forward" else pdf.bfill()
     pd.testing.assert_frame_equal(got.reset_index(drop=True), exp.reset_index(drop=True), check_dtype=False)

@@ -41,7 +41,7 @@ def test_medians_and_describe_match_pandas(spark, rows):
 @given(rows=columns, direction=st.sampled_from(["forward", "backward"]), per_bucket=st.integers(1, 8))
 def test_fill_matches_pandas(spark, rows, direction, per_bucket):
     df = _frame(spark, rows)
-    got = fill(df, "k", ["a", "b"], direction, rows_per_bucket=per_bucket).orderBy("k").toPandas()
+    got = fill(df, "k", ["a", "b"], direction, rows_per_range=per_bucket).orderBy("k").toPandas()
     pdf = pd.DataFrame([(i, a, b) for i, (a, b) in enumerate(rows)], columns=["k", "a", "b"], dtype="float64")
     expected = pdf.ffill() if direction == "forward" else pdf.bfill()
     for c in ("a", "b"):
