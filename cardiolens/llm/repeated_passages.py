@@ -117,7 +117,10 @@ def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _split_up(packed: DataFrame, common: int) -> DataFrame:
-    """``packed`` with windows whose minimiser more than ``common`` windows share under a longer one."""
+    """``packed`` with windows whose minimiser more than ``common`` windows share under a longer one.
+
+    Texts are packed again after the count, which takes less than storing all windows would.
+    """
     settled = []
     for of_words in LONGER_MINIMISERS:
         windows = F.sum(F.octet_length("words") / 4 - (WINDOW - 1))
@@ -163,7 +166,7 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """Per doc_id of ``docs`` the words covered by windows that start earlier elsewhere, as spans (start, end)."""
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    packed = _split_up(saved(texts.mapInArrow(_packed, PACKED), "packed-windows"), common)
+    packed = _split_up(texts.mapInArrow(_packed, PACKED), common)
     # Spans that were found on the way travel along, spread over all partitions.
     bucket = F.coalesce("minimiser", F.xxhash64("doc_id", "start"))
     met = packed.repartition(bucket).sortWithinPartitions("minimiser", "doc_id", "start")
