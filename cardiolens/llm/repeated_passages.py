@@ -32,8 +32,6 @@ MINIMISER = 3
 LONGER_MINIMISERS = (10, WINDOW)
 #: Windows that may share a minimiser before they are split up.
 COMMON = 2_000_000
-#: Lists of repeated passages that may be broadcast, in bytes.
-BROADCAST_BYTES = 64 << 20
 NO_ID = -(1 << 63)
 
 
@@ -205,9 +203,8 @@ def without_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """
     spans = saved(repeated_spans(docs, common), "repeated-passages").select(F.col("doc_id").alias("of"), "spans")
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    # A span takes 32 bytes in a row, which itself takes about 64.
-    size = spans.agg(F.sum(32 * F.size("spans") + 64)).first()[0] or 0
-    joined = rows.join(F.broadcast(spans) if size <= BROADCAST_BYTES else spans, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("of"), "left")
+    # The passages grow with the texts, so they are never broadcast; hashing them spares sorting whole texts.
+    joined = rows.join(spans.hint("shuffle_hash"), F.coalesce("doc_id", F.lit(NO_ID)) == F.col("of"), "left")
     return joined.select("doc_id", "text", "spans.start", "spans.end").mapInArrow(_kept, "doc_id long, n_words long, n_removed long, kept string")
 
 
