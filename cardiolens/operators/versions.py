@@ -7,17 +7,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: So many rows are sorted by one task without trouble.
+ROWS_PER_TASK = 1_000_000
 
-def latest_versions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+
+def latest_versions(df: DataFrame, key: str, order: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple, copied whole.
 
-    Written as one grouped ``max`` over a struct whose leading fields are the
-    ordering columns, so Spark combines duplicates map-side before the single
-    shuffle on the key and no per-key sort or window is needed.  The row is
-    never assembled from different versions: NULLs of the newest version stay.
+    The row is never assembled from different versions: NULLs of the newest
+    version stay. A large ``df`` is read several times, so it should be a
+    stored table.
+
+    Spark sorts whole rows for this. It does so before the shuffle, too, to
+    combine a key's versions early, which only pays for keys with very many.
+    So in a large table only their rows are combined early. All others are
+    first dealt out by key, to tasks with about ``rows_per_task`` rows each.
     """
+    rows = df.count()
+    if rows <= rows_per_task:
+        return _newest(df, key, order)
+    dealt = -(-rows // rows_per_task)
+    frequent = _frequent_keys(df, key, rows_per_task)
+    if not frequent:
+        return _newest(df.repartition(dealt, key), key, order)
+    is_frequent = F.col(key).isin([k for k in frequent if k is not None])
+    is_frequent = F.coalesce(is_frequent, F.lit(None in frequent))
+    rest = _newest(df.where(~is_frequent).repartition(dealt, key), key, order)
+    return rest.unionByName(_newest(df.where(is_frequent), key, order))
+
+
+def _newest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One grouped ``max`` over a struct whose leading fields are the ordering columns."""
     rest = [c for c in df.columns if c != key and c not in order]
     newest = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
     return df.groupBy(key).agg(newest).select(key, *[F.col(f"_v.{c}").alias(c) for c in list(order) + rest]).select(
         df.columns
     )
+
+
+def _frequent_keys(df: DataFrame, key: str, rows: int) -> list:
+    """Keys with more than ``rows`` rows, if that is over a hundredth of the table; NULL is one too."""
+    candidates = df.where(F.col(key).isNotNull()).freqItems([key], 0.01).first()[0]
+    counts = df.where(F.col(key).isNull() | F.col(key).isin(candidates)).groupBy(key).count()
+    return [r[key] for r in counts.where(F.col("count") > rows).collect()]

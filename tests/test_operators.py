@@ -37,6 +37,17 @@ def test_latest_versions_keeps_newest_row_whole(spark):
     assert len(got) == 3
 
 
+def test_latest_versions_of_a_large_table_sort_rows_once(spark):
+    # Made up: key 7 and the missing key have most rows, all others two.
+    df = spark.range(4000).selectExpr("CASE WHEN id % 4 = 0 THEN 7 WHEN id % 4 = 1 THEN NULL ELSE 100 + id % 1000 END AS id", "id AS ts", "string(id) AS v")
+    few, many = latest_versions(df, "id", ["ts"]), latest_versions(df, "id", ["ts"], rows_per_task=500)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect())) and many.count() == 502
+    rare = latest_versions(df.where("id > 99"), "id", ["ts"], rows_per_task=500)
+    plan = rare._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("partial_max") < plan.index("Exchange")  # rows are dealt out before they are sorted
+    assert rare.count() == 500 and rare.rdd.getNumPartitions() == 4
+
+
 def test_exact_medians_interpolate_and_ignore_nan(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None), (10.0, None), (float("nan"), None)], "x double, y double")
     assert exact_medians(df, ["x", "y"]) == {"x": 2.5, "y": None}
