@@ -90,14 +90,15 @@ def read_buckets(spark: SparkSession, target: str, version: int, buckets: list[i
     return spark.read.parquet(*paths).withColumn("bucket", F.regexp_extract(F.input_file_name(), r"bucket=([0-9]+)", 1).cast("int"))
 
 
-def write_buckets(df: DataFrame, path: str, version: int | None = None) -> None:
-    """Write rows carrying a ``bucket`` column, one folder per bucket.
+def write_buckets(df: DataFrame, path: str, version: int | None = None, tasks: int | None = None) -> None:
+    """Write rows carrying a ``bucket`` column, one folder per bucket, in ``tasks`` tasks if given.
 
     With ``version`` the rows become full version ``version`` of those
     buckets under ``path``; without it ``path`` is the version folder itself.
     """
     folder = f"{path}/v={version}" if version is not None else path
-    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+    dealt = df.repartition(tasks, "bucket") if tasks else df.repartition("bucket")
+    dealt.write.mode("overwrite").partitionBy("bucket").parquet(folder)
 
 
 def write_snapshot(df: DataFrame, target: str, version: int) -> None:
@@ -115,7 +116,7 @@ def upsert_latest(
     stream's batch id plus one), the merge starts from the versions below it,
     which makes a replayed batch produce the same version again.
     """
-    from ..operators.versions import latest_versions
+    from ..operators.versions import ROWS_PER_TASK, latest_versions
 
     if version is None:
         version = max(snapshot_versions(spark, target), default=0) + 1
@@ -125,5 +126,7 @@ def upsert_latest(
         old = read_buckets(spark, target, version - 1, touched)
         keyed = keyed if old is None else old.select(*keyed.columns).unionByName(keyed)
     merged = latest_versions(keyed, key, [*order, "bucket"])
-    write_buckets(merged.select(*rows.columns, "bucket"), f"{target}/v={version}")
+    # A task sorts its rows by bucket, so many rows need a task for every other bucket.
+    tasks = BUCKETS // 2 if keyed.count() > ROWS_PER_TASK else None
+    write_buckets(merged.select(*rows.columns, "bucket"), f"{target}/v={version}", tasks=tasks)
     return version

@@ -1,10 +1,12 @@
 """Versioned, bucketed upsert targets."""
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
+from cardiolens.operators import versions
 from cardiolens.sources.tables import BUCKETS, read_snapshot, snapshot_versions, upsert_latest
 
 SCHEMA = "id long, ts string, v double"
@@ -42,3 +44,18 @@ def test_number_of_buckets_does_not_grow_with_the_keys(spark):
     upsert_latest(spark, target, rows.coalesce(1), "id", ["ts"])
     assert len(_buckets(target, 1)) <= BUCKETS
     assert read_snapshot(spark, target).count() == 2000
+
+
+def test_a_large_upsert_is_written_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 100)
+    target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    rows = spark.range(300).selectExpr("id << 16 AS id", "1 AS ts")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        upsert_latest(spark, target, rows, "id", ["ts"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stored = read_snapshot(spark, target)
+    assert stored.count() == 300
+    assert len({re.search(r"part-(\d+)", f)[1] for f in stored.inputFiles()}) > 50
