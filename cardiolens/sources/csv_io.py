@@ -17,13 +17,15 @@ _EXACT = {
     "header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+#: Keeps files small enough for the one task that reads each.
+ROWS_PER_FILE = 500_000
 #: Stands for ``""`` while a file is read, since Spark takes an empty text for a missing one.
 _EMPTY = "\ue000empty\ue000"
 
 
 def write_csv_exact(df: DataFrame, path: str) -> None:
     """Add CSV files with a header from which ``read_csv_exact`` gets every value back; missing ones are empty fields."""
-    df.write.mode("append").options(**_EXACT, emptyValue='""').csv(path)
+    df.write.mode("append").options(**_EXACT, emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from cardiolens.plans.landing import load_delivery_files, load_exam_lines, load_header_csv, merge_site_files
 from cardiolens.schema import CLINICAL, EXAM_RECORD_SCHEMA
+from cardiolens.sources import csv_io
 from cardiolens.sources.csv_io import write_csv_exact
 
 
@@ -40,6 +41,14 @@ def test_delivery_files_lose_nothing(spark, tmp_path):
         assert sorted(map(repr, map(tuple, loaded.collect()))) == sorted(map(repr, rows))
 
 
+def test_large_deliveries_come_in_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).selectExpr("id AS record_id", *(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in EXAM_RECORD_SCHEMA[1:]))
+    write_csv_exact(rows.coalesce(1), str(tmp_path / "many"))
+    assert len(list((tmp_path / "many").glob("part-*"))) == 4
+    assert sorted(r.record_id for r in load_delivery_files(spark, str(tmp_path / "many")).collect()) == list(range(35))
+
+
 def test_other_columns_stop_the_load(spark, tmp_path):
     (tmp_path / "wrong.csv").write_text("record_id,age\n1,50\n")
     with pytest.raises(Exception, match="header|CSV|column"):
