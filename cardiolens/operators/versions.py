@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: So many rows are sorted by one task without trouble.
 ROWS_PER_TASK = 1_000_000
 
 
-def latest_versions(df: DataFrame, key: str, order: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def latest_versions(
+    df: DataFrame, key: str, order: Sequence[str], rows_per_task: int = ROWS_PER_TASK, pick: Callable[[Column], Column] = F.max
+) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple, copied whole.
 
     The row is never assembled from different versions: NULLs of the newest
-    version stay. A large ``df`` is read several times, so it should be a
+    version stay. ``pick=F.min`` keeps the first version instead. A large ``df`` is read several times, so it should be a
     stored table.
 
     Spark sorts whole rows for this. It does so before the shuffle, too, to
@@ -25,22 +27,22 @@ def latest_versions(df: DataFrame, key: str, order: Sequence[str], rows_per_task
     """
     rows = df.count()
     if rows <= rows_per_task:
-        return _newest(df, key, order)
+        return _picked(df, key, order, pick)
     dealt = -(-rows // rows_per_task)
     frequent = _frequent_keys(df, key, rows_per_task)
     if not frequent:
-        return _newest(df.repartition(dealt, key), key, order)
+        return _picked(df.repartition(dealt, key), key, order, pick)
     is_frequent = F.col(key).isin([k for k in frequent if k is not None])
     is_frequent = F.coalesce(is_frequent, F.lit(None in frequent))
-    rest = _newest(df.where(~is_frequent).repartition(dealt, key), key, order)
-    return rest.unionByName(_newest(df.where(is_frequent), key, order))
+    rest = _picked(df.where(~is_frequent).repartition(dealt, key), key, order, pick)
+    return rest.unionByName(_picked(df.where(is_frequent), key, order, pick))
 
 
-def _newest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One grouped ``max`` over a struct whose leading fields are the ordering columns."""
+def _picked(df: DataFrame, key: str, order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
+    """One grouped ``max`` or ``min`` over a struct whose leading fields are the ordering columns."""
     rest = [c for c in df.columns if c != key and c not in order]
-    newest = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
-    return df.groupBy(key).agg(newest).select(key, *[F.col(f"_v.{c}").alias(c) for c in list(order) + rest]).select(
+    picked = pick(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
+    return df.groupBy(key).agg(picked).select(key, *[F.col(f"_v.{c}").alias(c) for c in list(order) + rest]).select(
         df.columns
     )
 

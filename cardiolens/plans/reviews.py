@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quantiles import exact_quantiles
 from ..operators.running import group_quantiles, running_totals
+from ..operators.versions import latest_versions
 from ..schema import FEATURES, KEY, VERSION_ORDER
 from ..session import run_dir
 from .patients import CURRENT_EXAM_RECORDS_SQL, current_records, exam_records
@@ -89,8 +90,8 @@ def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
     Only a record's first delivered line counts, not its corrections and
     copies. The delay is negative where the exam is dated after the delivery.
     """
-    first = F.min(F.struct(*VERSION_ORDER, "exam_ts", "site_code")).alias("first")
-    delays = exam_records(spark, folder).groupBy(KEY).agg(first).select("first.*").select("site_code", delay_micros().alias("delay"))
+    exams = exam_records(spark, folder).select(KEY, *VERSION_ORDER, "exam_ts", "site_code")
+    delays = latest_versions(exams, KEY, VERSION_ORDER, pick=F.min).select("site_code", delay_micros().alias("delay"))
     # Each delay counts for its site and for the whole network.
     scopes = F.explode(F.array(F.struct(F.lit(False).alias("whole"), "site_code"), F.struct(F.lit(True).alias("whole"), F.lit("").alias("site_code"))))
     dealt = delays.select(scopes.alias("of"), "delay").select("of.whole", "of.site_code", "delay")

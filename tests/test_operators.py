@@ -42,6 +42,8 @@ def test_latest_versions_of_a_large_table_sort_rows_once(spark):
     df = spark.range(4000).selectExpr("CASE WHEN id % 4 = 0 THEN 7 WHEN id % 4 = 1 THEN NULL ELSE 100 + id % 1000 END AS id", "id AS ts", "string(id) AS v")
     few, many = latest_versions(df, "id", ["ts"]), latest_versions(df, "id", ["ts"], rows_per_task=500)
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect())) and many.count() == 502
+    first = latest_versions(df, "id", ["ts"], rows_per_task=500, pick=F.min)
+    assert {r["id"]: r["ts"] for r in first.collect()} == {r["id"]: r["ts"] for r in df.groupBy("id").agg(F.min("ts").alias("ts")).collect()}
     rare = latest_versions(df.where("id > 99"), "id", ["ts"], rows_per_task=500)
     plan = rare._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.index("partial_max") < plan.index("Exchange")  # rows are dealt out before they are sorted
