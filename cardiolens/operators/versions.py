@@ -32,8 +32,7 @@ def latest_versions(
     frequent = _frequent_keys(df, key, rows_per_task)
     if not frequent:
         return _picked(df.repartition(dealt, key), key, order, pick)
-    is_frequent = F.col(key).isin([k for k in frequent if k is not None])
-    is_frequent = F.coalesce(is_frequent, F.lit(None in frequent))
+    is_frequent = F.when(F.col(key).isNull(), F.lit(None in frequent)).otherwise(F.col(key).isin([k for k in frequent if k is not None]))
     rest = _picked(df.where(~is_frequent).repartition(dealt, key), key, order, pick)
     return rest.unionByName(_picked(df.where(is_frequent), key, order, pick))
 
