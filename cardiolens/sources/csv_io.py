@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Keeps files small enough for the one task that reads each.
+ROWS_PER_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV folder with a header; missing values are written as empty fields."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a CSV folder with a header; missing values are written as empty fields.
+
+    The files are gzipped, since text takes several times the room of the table itself. Spark and pandas read them as they are.
+    """
+    df.write.mode("overwrite").options(header=True, compression="gzip", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 #: Text keeps its outer spaces, quotes and line feeds, and times their microseconds.
@@ -17,8 +24,6 @@ _EXACT = {
     "header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-#: Keeps files small enough for the one task that reads each.
-ROWS_PER_FILE = 500_000
 #: Stands for ``""`` while a file is read, since Spark takes an empty text for a missing one.
 _EMPTY = "\ue000empty\ue000"
 

@@ -1,6 +1,7 @@
 """Jobs over the clean table against plain NumPy and the laws they keep."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cardiolens.plans import exploration, modelling, patients
@@ -24,6 +25,15 @@ def test_export_reads_back_without_gaps(spark, folder, clean):
     assert got == {c: int(clean[c].isna().sum()) for c in clean.columns}
 
 
+def test_exports_are_compressed_and_hold_every_row(spark, folder, clean, tmp_path):
+    patients.clean_patient_table_job(spark, folder, str(tmp_path))
+    for name in ("original", "clean", "normalized"):
+        files = list((tmp_path / name).glob("part-*"))
+        assert files and all(f.name.endswith(".csv.gz") for f in files)
+        back = pd.concat(map(pd.read_csv, files))
+        assert sorted(back.record_id) == sorted(clean.record_id)
+
+
 def test_preview_holds_rows_of_the_clean_table(spark, folder, clean):
     got = exploration.preview_records(spark, folder)
     known = {tuple(map(norm, r)) for r in clean[got.columns].itertuples(index=False)}
