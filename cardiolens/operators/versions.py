@@ -12,7 +12,8 @@ ROWS_PER_TASK = 1_000_000
 
 
 def latest_versions(
-    df: DataFrame, key: str, order: Sequence[str], rows_per_task: int = ROWS_PER_TASK, pick: Callable[[Column], Column] = F.max
+    df: DataFrame, key: str, order: Sequence[str], rows_per_task: int = ROWS_PER_TASK, pick: Callable[[Column], Column] = F.max,
+    together: tuple[str, int] | None = None,
 ) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple, copied whole.
 
@@ -24,24 +25,27 @@ def latest_versions(
     combine a key's versions early, which only pays for keys with very many.
     So in a large table only their rows are combined early. All others are
     first dealt out by key, to tasks with about ``rows_per_task`` rows each.
+    With ``together``, a column that follows from the key and a number of
+    tasks, they are dealt out by that column instead, and the result stays so.
     """
     rows = df.count()
     if rows <= rows_per_task:
-        return _picked(df, key, order, pick)
-    dealt = -(-rows // rows_per_task)
+        return _picked(df, [key], order, pick)
+    by, tasks = together or (key, -(-rows // rows_per_task))
+    keys = list(dict.fromkeys([by, key]))
     frequent = _frequent_keys(df, key, rows_per_task)
     if not frequent:
-        return _picked(df.repartition(dealt, key), key, order, pick)
+        return _picked(df.repartition(tasks, by), keys, order, pick)
     is_frequent = F.when(F.col(key).isNull(), F.lit(None in frequent)).otherwise(F.col(key).isin([k for k in frequent if k is not None]))
-    rest = _picked(df.where(~is_frequent).repartition(dealt, key), key, order, pick)
-    return rest.unionByName(_picked(df.where(is_frequent), key, order, pick))
+    rest = _picked(df.where(~is_frequent).repartition(tasks, by), keys, order, pick)
+    return rest.unionByName(_picked(df.where(is_frequent), keys, order, pick))
 
 
-def _picked(df: DataFrame, key: str, order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
+def _picked(df: DataFrame, keys: list[str], order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
     """One grouped ``max`` or ``min`` over a struct whose leading fields are the ordering columns."""
-    rest = [c for c in df.columns if c != key and c not in order]
+    rest = [c for c in df.columns if c not in keys and c not in order]
     picked = pick(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
-    return df.groupBy(key).agg(picked).select(key, *[F.col(f"_v.{c}").alias(c) for c in list(order) + rest]).select(
+    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in list(order) + rest]).select(
         df.columns
     )
 

@@ -90,15 +90,14 @@ def read_buckets(spark: SparkSession, target: str, version: int, buckets: list[i
     return spark.read.parquet(*paths).withColumn("bucket", F.regexp_extract(F.input_file_name(), r"bucket=([0-9]+)", 1).cast("int"))
 
 
-def write_buckets(df: DataFrame, path: str, version: int | None = None, tasks: int | None = None) -> None:
-    """Write rows carrying a ``bucket`` column, one folder per bucket, in ``tasks`` tasks if given.
+def write_buckets(df: DataFrame, path: str, version: int | None = None) -> None:
+    """Write rows carrying a ``bucket`` column, one folder per bucket.
 
     With ``version`` the rows become full version ``version`` of those
     buckets under ``path``; without it ``path`` is the version folder itself.
     """
     folder = f"{path}/v={version}" if version is not None else path
-    dealt = df.repartition(tasks, "bucket") if tasks else df.repartition("bucket")
-    dealt.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
 
 
 def write_snapshot(df: DataFrame, target: str, version: int) -> None:
@@ -125,8 +124,11 @@ def upsert_latest(
         touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
         old = read_buckets(spark, target, version - 1, touched)
         keyed = keyed if old is None else old.select(*keyed.columns).unionByName(keyed)
-    merged = latest_versions(keyed, key, [*order, "bucket"])
-    # A task sorts its rows by bucket, so many rows need a task for every other bucket.
-    tasks = BUCKETS // 2 if keyed.count() > ROWS_PER_TASK else None
-    write_buckets(merged.select(*rows.columns, "bucket"), f"{target}/v={version}", tasks=tasks)
+    folder = f"{target}/v={version}"
+    if keyed.count() <= ROWS_PER_TASK:
+        write_buckets(latest_versions(keyed, key, order).select(*rows.columns, "bucket"), folder)
+        return version
+    # Many rows are dealt out by bucket at once, so that they are shuffled only once, to a task for every other bucket.
+    merged = latest_versions(keyed, key, order, ROWS_PER_TASK, together=("bucket", BUCKETS // 2))
+    merged.select(*rows.columns, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
     return version

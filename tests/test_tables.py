@@ -59,3 +59,15 @@ def test_a_large_upsert_is_written_by_many_tasks(spark, monkeypatch):
     stored = read_snapshot(spark, target)
     assert stored.count() == 300
     assert len({re.search(r"part-(\d+)", f)[1] for f in stored.inputFiles()}) > 50
+
+
+def test_a_large_upsert_shuffles_rows_once(spark):
+    # Made up: key 7 has most rows, all others two.
+    rows = spark.range(4000).selectExpr("CASE WHEN id % 4 < 2 THEN 7 ELSE 100 + id % 1000 END AS id", "id AS ts").withColumn("bucket", F.col("id") % 5)
+    merged = versions.latest_versions(rows, "id", ["ts"], rows_per_task=500, together=("bucket", 3))
+    few = versions.latest_versions(rows, "id", ["ts"])
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, few.collect()))
+    rare = versions.latest_versions(rows.where("id > 99"), "id", ["ts"], rows_per_task=500, together=("bucket", 3))
+    assert rare._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = rare.select("bucket", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == 5  # each bucket in one task
