@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +29,27 @@ def latest_versions(
     With ``together``, a column that follows from the key and a number of
     tasks, they are dealt out by that column instead, and the result stays so.
     """
+    keys = list(dict.fromkeys([together[0] if together else key, key]))
+    return reduce(DataFrame.unionByName, (_picked(part, keys, order, pick) for part in dealt_out(df, key, rows_per_task, together)))
+
+
+def dealt_out(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK, together: tuple[str, int] | None = None) -> list[DataFrame]:
+    """``df`` in one or two parts, each of which can be grouped by ``key`` in tasks of bounded size; no key is in both.
+
+    A small table stays as it is. A large one is dealt out by key, to tasks
+    with about ``rows_per_task`` rows each, without the rows of very frequent
+    keys. They are the second part, since grouping combines them before the
+    shuffle. ``together`` is as in :func:`latest_versions`.
+    """
     rows = df.count()
     if rows <= rows_per_task:
-        return _picked(df, [key], order, pick)
+        return [df]
     by, tasks = together or (key, -(-rows // rows_per_task))
-    keys = list(dict.fromkeys([by, key]))
     frequent = _frequent_keys(df, key, rows_per_task)
     if not frequent:
-        return _picked(df.repartition(tasks, by), keys, order, pick)
+        return [df.repartition(tasks, by)]
     is_frequent = F.when(F.col(key).isNull(), F.lit(None in frequent)).otherwise(F.col(key).isin([k for k in frequent if k is not None]))
-    rest = _picked(df.where(~is_frequent).repartition(tasks, by), keys, order, pick)
-    return rest.unionByName(_picked(df.where(is_frequent), keys, order, pick))
+    return [df.where(~is_frequent).repartition(tasks, by), df.where(is_frequent)]
 
 
 def _picked(df: DataFrame, keys: list[str], order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:

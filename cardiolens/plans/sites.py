@@ -8,17 +8,22 @@ joined only after aggregation, when both sides are small.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import dimensions as D
 from ..functions.expressions import half_up_mean_sql, half_up_ratio_sql, prevalence_sql
+from ..operators.versions import dealt_out
 from ..schema import CLINICAL, FEATURES
 from ..sources.tables import read_table
 from .patients import current_records, patient_table, exam_records
 
 LATE_AFTER_SECONDS = 30 * 24 * 3600
 _MICROS = 1_000_000
+#: One task counts so many delivered lines without much memory.
+LINES_PER_TASK = 500_000
 
 
 def delay_micros() -> F.Column:
@@ -72,21 +77,22 @@ def late_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _lines_per_record(raw: DataFrame) -> DataFrame:
+    """Delivered rows and distinct lines of each site's records."""
+    per_line = raw.groupBy("site_code", "record_id", "source_file", "source_line").agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.groupBy("site_code", "record_id").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("lines"))
+
+
 def duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per site: raw rows, distinct lines, records, repeated rows and corrected records.
 
-    Three aggregation levels (line, record, site), each combined map-side
-    before its shuffle: repeated copies of one line collapse in the task that
-    read them, so even a line or record repeated across a large share of the
-    table never reaches one task whole.
+    Three aggregation levels: line, record and site. A large table is first
+    dealt out by record, so that a task counts the lines of a bounded number
+    of rows, however many there are in all. Only records with very many rows
+    are combined before the shuffle instead, so none reaches one task whole.
     """
     raw = exam_records(spark, folder).select("site_code", "record_id", "source_file", "source_line")
-    per_line = raw.groupBy("site_code", "record_id", "source_file", "source_line").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    per_record = per_line.groupBy("site_code", "record_id").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("lines")
-    )
+    per_record = reduce(DataFrame.unionByName, map(_lines_per_record, dealt_out(raw, "record_id", LINES_PER_TASK)))
     out = per_record.groupBy("site_code").agg(
         F.sum("rows").cast("long").alias("raw_rows"),
         F.sum("lines").cast("long").alias("distinct_lines"),
