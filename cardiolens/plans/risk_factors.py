@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.models import IN_MEMORY
 from ..operators.scaling import standard_stats, zscore_expr
 from ..schema import FEATURES, LABEL
 from .patients import patient_table
@@ -33,7 +34,7 @@ def odds_ratios(patients: DataFrame, features: list[str], ill: str) -> DataFrame
     found: dict[str, tuple] = {}
     if varied and sick and sick < rows:
         scaled = patients.select(*(zscore_expr(c, *stats[c]).alias(c) for c in varied), F.col(ill).cast("double").alias("label"))
-        train = VectorAssembler(inputCols=varied, outputCol="features").transform(scaled).select("features", "label").persist()
+        train = VectorAssembler(inputCols=varied, outputCol="features").transform(scaled).select("features", "label").persist(IN_MEMORY)
         try:
             model = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=100, tol=1e-10).fit(train)
             errors = model.summary.coefficientStandardErrors
